@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import backtest, cleaning, features, standings
+from touchline.plans import backtest, cleaning, features, reports, standings, store
 from touchline.session import run_folder
-from touchline.sources import feeds
+from touchline.sources import feeds, files
 from touchline.sources.tables import FeedTables
 
 
@@ -231,3 +231,157 @@ def h2h_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
 def h2h_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Head-to-head summaries over 96 rule settings."""
     return backtest.h2h_parameter_sweep(spark, _clean(spark, root))
+
+
+# ---- files and the results store ----------------------------------------
+
+def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landed line by column name with its file's fields, write
+    it partitioned by season and file division, and return it read back."""
+    t = FeedTables(spark, root)
+    merged = feeds.ingest_season_files(t.lines, t.files)
+    out = run_folder(spark, "ingest")
+    merged.write.mode("overwrite").partitionBy("season", "file_div").parquet(out)
+    back = spark.read.schema(merged.schema).option("basePath", out).parquet(out)
+    return back.select(*merged.columns)
+
+
+def kickoff_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Kick-off timestamp of every distinct line of a current file."""
+    t = FeedTables(spark, root)
+    return store.kickoff_timestamps(t.lines, t.files)
+
+
+def _stored_database_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Database rows written once, so their random ids stay fixed."""
+    t = FeedTables(spark, root)
+    out = run_folder(spark, name)
+    store.database_rows(t.lines, t.files).write.mode("overwrite").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
+def database_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every current-file line in the results database's seven-column form."""
+    return _stored_database_rows(spark, root, "database_rows")
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that would break each constraint of the results table."""
+    return store.constraint_violations(_stored_database_rows(spark, root, "constraints"))
+
+
+def database_load(spark: SparkSession, root: str) -> DataFrame:
+    """Check, then append the shaped rows to the results table and read it back."""
+    t = FeedTables(spark, root)
+    rows = _stored_database_rows(spark, root, "database_load")
+    out = run_folder(spark, "results_table")
+    return store.load_into_store(spark, t.store, rows, f"{out}/football", f"{out}/rejected")
+
+
+def json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shaped rows as JSON lines and read them back."""
+    rows = _stored_database_rows(spark, root, "json_export")
+    out = run_folder(spark, "json_export")
+    files.write_json_lines(rows, out)
+    return files.read_json_lines(spark, out, rows.schema)
+
+
+def store_duplicate_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches the results database holds more than once."""
+    return store.store_duplicate_matches(FeedTables(spark, root).store)
+
+
+def upsert_results_store(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landed file into a keyed results store and return it."""
+    t = FeedTables(spark, root)
+    return store.upsert_results_store(spark, t.lines, t.files, run_folder(spark, "results_store"))
+
+
+def store_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Classify every match as in the feed only, the database only, with a
+    different score, or the same."""
+    t = FeedTables(spark, root)
+    results = store.merge_results(store.merge_candidates(t.lines, t.files))
+    return store.store_reconcile(t.store, results)
+
+
+def restated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Matches whose score changed between an earlier and the current file version."""
+    t = FeedTables(spark, root)
+    return store.restated_scores(t.lines, t.files)
+
+
+def merged_results_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write all clean matches as one CSV data set, one folder per season and
+    division, and return it read back."""
+    m = _clean(spark, root)
+    out = run_folder(spark, "merged_results_csv")
+    files.write_csv(m, out, partition_by=["season", "division"])
+    return files.read_csv(spark, out, _partition_last(m.schema, ["season", "division"])) \
+        .select(*m.columns)
+
+
+def _partition_last(schema, parts):
+    from pyspark.sql.types import StructType
+    fields = [f for f in schema.fields if f.name not in parts]
+    fields += [f for p in parts for f in schema.fields if f.name == p]
+    return StructType(fields)
+
+
+def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write league, home and away tables as CSV per season and division and
+    return the league table read back."""
+    t = FeedTables(spark, root)
+    m = _clean(spark, root)
+    out = run_folder(spark, "tables_csv")
+    league = standings.league_table(m, t.divisions)
+    parts = ["season", "division"]
+    files.write_csv(league, f"{out}/league", parts)
+    files.write_csv(standings.home_table(m), f"{out}/home", parts)
+    files.write_csv(standings.away_table(m), f"{out}/away", parts)
+    back = files.read_csv(spark, f"{out}/league", _partition_last(league.schema, parts))
+    return back.select(*league.columns)
+
+
+def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Save clean matches, league table and features as typed tables, read
+    each back and compare it with its source."""
+    t = FeedTables(spark, root)
+    m = _clean(spark, root)
+    league = standings.league_table(m, t.divisions)
+    tables = {"clean_matches": m, "league_table": league,
+              "match_features": features.match_features(m, league)}
+    return files.snapshot_tables(spark, tables, run_folder(spark, "snapshot"))
+
+
+# ---- reports ------------------------------------------------------------
+
+def count_rows_and_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, pairings and clubs per season and division, and overall."""
+    return reports.count_rows_and_pairs(_clean(spark, root))
+
+
+def distinct_teams_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate club counts per division and season."""
+    return reports.distinct_teams_approx(_clean(spark, root))
+
+
+def latest_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Six latest matches of each division."""
+    return reports.latest_matches(_clean(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the clean match table."""
+    return reports.clean_null_profile(_clean(spark, root))
+
+
+def summary_stats_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of goals, shots and odds over all clean matches."""
+    from touchline.operators.profiling import summary_stats_approx as _ssa
+    return _ssa(_clean(spark, root), reports.APPROX_SUMMARY_COLUMNS)
+
+
+def market_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """AUC, sensitivity and specificity of the market's over-2.5 pick per season."""
+    return reports.market_classification_metrics(_clean(spark, root))
