@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import backtest, cleaning, features, reports, standings, store
+from touchline.plans import (backtest, cleaning, features, modeling, reports, screening,
+                             standings, store)
 from touchline.session import run_folder
 from touchline.sources import feeds, files
 from touchline.sources.tables import FeedTables
@@ -385,3 +386,216 @@ def summary_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 def market_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """AUC, sensitivity and specificity of the market's over-2.5 pick per season."""
     return reports.market_classification_metrics(_clean(spark, root))
+
+
+# ---- screening and models -----------------------------------------------
+
+def _regression_frame(spark: SparkSession, root: str) -> DataFrame:
+    m = _clean(spark, root)
+    return features.regression_frame(m, standings.league_table(m, FeedTables(spark, root).divisions))
+
+
+def _classification_frame(spark: SparkSession, root: str) -> DataFrame:
+    m = _clean(spark, root)
+    return features.classification_frame(m, standings.league_table(m, FeedTables(spark, root).divisions))
+
+
+def ordered_factor_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Linear and quadratic contrasts of the division-change columns."""
+    return modeling.ordered_factor_encoding(_regression_frame(spark, root))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Centring and scaling statistics of the regression predictors."""
+    return modeling.standardize_features(_regression_frame(spark, root))
+
+
+def summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles, mean and range of every numeric regression column."""
+    from touchline.operators.profiling import summary_stats as _ss
+    return _ss(_regression_frame(spark, root), screening.NUMERIC_FRAME_COLUMNS)
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations of the numeric regression columns."""
+    return screening.correlation_matrix(_regression_frame(spark, root))
+
+
+def correlated_features(spark: SparkSession, root: str) -> DataFrame:
+    """Predictors flagged for correlating above 0.7 with another."""
+    return screening.correlated_features(
+        screening.correlation_matrix(_regression_frame(spark, root)))
+
+
+def near_zero_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Constant or almost-constant regression predictors."""
+    return screening.near_zero_variance(_regression_frame(spark, root),
+                                        features.REGRESSION_PREDICTORS)
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of over and under 2.5-goal matches among the classifier rows."""
+    return reports.class_balance(_classification_frame(spark, root))
+
+
+def split_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Stratified 70/30 split of the classifier rows, per class."""
+    return modeling.split_by_class(_classification_frame(spark, root))
+
+
+def split_by_quantile(spark: SparkSession, root: str) -> DataFrame:
+    """70/30 split of the regression rows stratified on total-goal quartiles."""
+    return modeling.split_by_quantile(_regression_frame(spark, root))
+
+
+def repeated_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Fold sizes of three repeats of stratified ten-fold cross-validation."""
+    return modeling.fold_report(_classification_frame(spark, root))
+
+
+def _save(spark: SparkSession, model, name: str) -> str:
+    path = f"{run_folder(spark, 'models')}/{name}"
+    model.save(spark, path)
+    return path
+
+
+def elastic_net_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, refit and save the penalized linear model of total goals."""
+    data = modeling.regression_data(_regression_frame(spark, root))
+    table, model = modeling.tune_elastic_net(data)
+    path = _save(spark, model, "elastic_net")
+    coefs = [(f, float(b)) for f, b in zip(["intercept"] + model.features, model.beta)]
+    spark.createDataFrame(coefs, "feature string, coefficient double") \
+        .write.mode("overwrite").parquet(path + "_coefficients")
+    return spark.createDataFrame(table, "penalty double, l1_share double, cv_rmse double, chosen boolean")
+
+
+def boosted_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, refit and save the linear-booster model of total goals."""
+    data = modeling.regression_data(_regression_frame(spark, root))
+    table, model = modeling.tune_boosted(data)
+    _save(spark, model, "boosted")
+    return spark.createDataFrame(
+        table, "rate double, rounds int, l2 double, l1 double, cv_rmse double, chosen boolean")
+
+
+def spline_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, refit and save the adaptive hinge regression of total goals."""
+    data = modeling.regression_data(_regression_frame(spark, root))
+    table, model = modeling.tune_splines(data)
+    path = _save(spark, model, "spline")
+    spark.createDataFrame([(str(t), float(b)) for t, b in zip(model.terms, model.beta)],
+                          "term string, coefficient double") \
+        .write.mode("overwrite").parquet(path + "_terms")
+    return spark.createDataFrame(table, "degree int, max_terms int, cv_rmse double, chosen boolean")
+
+
+def _goal_models(spark: SparkSession, root: str):
+    data = modeling.regression_data(_regression_frame(spark, root))
+    models = [modeling.tune_elastic_net(data)[1], modeling.tune_splines(data)[1],
+              modeling.tune_boosted(data)[1]]
+    return data, models
+
+
+def regression_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out RMSE, MAE and R-squared of the three goal models and the mean."""
+    data, models = _goal_models(spark, root)
+    mean = float(data.total[0, -1] / data.total[0, 0])
+    frames = [modeling.regression_metrics(m.score(data.test)).select(F.lit(m.name).alias("model"), "*")
+              for m in models]
+    base = (modeling.regression_metrics(data.test.withColumn("prediction", F.lit(mean)))
+            .select(F.lit("mean").alias("model"), "rows", "rmse", "mae",
+                    F.lit(None).cast("double").alias("rsq")))
+    out = frames[0]
+    for f in frames[1:] + [base]:
+        out = out.unionByName(f)
+    return out
+
+
+def _value_bet_model(spark: SparkSession, root: str):
+    data = modeling.classifier_input(_classification_frame(spark, root))
+    model = modeling.fit_classifier(data.where("is_train"))
+    return data, model
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Importance (0-100) of every predictor in each fitted model."""
+    from touchline.operators.least_squares import moments
+    data, models = _goal_models(spark, root)
+    sd = moments(data.total).sd
+    rows = []
+    for m in models:
+        if m.name == "spline":
+            raw = m.params["importance"]
+        else:
+            raw = modeling.linear_importance(m, sd)
+        for f, v in zip(m.features, modeling.scale_importance(raw)):
+            rows.append((m.name, f, v, v >= 20.0))
+    _, clf = _value_bet_model(spark, root)
+    for f, v in zip(modeling.CLASSIFIER_FEATURES,
+                    modeling.scale_importance(modeling.gbt_importance(clf))):
+        rows.append(("classifier", f, v, v >= 10.0))
+    return spark.createDataFrame(rows, "model string, feature string, importance double, top boolean")
+
+
+def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Save each model, load it back and compare predictions on test rows."""
+    from pyspark.ml import PipelineModel
+    from touchline.operators.term_models import TermModel
+    data, models = _goal_models(spark, root)
+    out = []
+    for m in models:
+        path = _save(spark, m, m.name)
+        back = TermModel.load(spark, path)
+        cmp = data.test.select((m.prediction() - back.prediction()).alias("d"))
+        r = cmp.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs("d")).alias("mx")).first()
+        out.append((m.name, int(r["n"]), float(r["mx"] or 0.0)))
+    cdata, clf = _value_bet_model(spark, root)
+    path = f"{run_folder(spark, 'models')}/classifier"
+    clf.write().overwrite().save(path)
+    back = PipelineModel.load(path)
+    test = cdata.where(~F.col("is_train"))
+    sa, sb = clf.transform(test), back.transform(test)
+    a = sa.select(*cleaning.MATCH_KEY, modeling.probability_of_over(sa).alias("p1"))
+    b = sb.select(*cleaning.MATCH_KEY, modeling.probability_of_over(sb).alias("p2"))
+    r = a.join(b, cleaning.MATCH_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                          F.max(F.abs(F.col("p1") - F.col("p2"))).alias("mx")).first()
+    out.append(("classifier", int(r["n"]), float(r["mx"] or 0.0)))
+    return spark.createDataFrame(out, "model string, rows bigint, max_abs_diff double")
+
+
+def model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen parameters and training means of the predictors of each model."""
+    data, models = _goal_models(spark, root)
+    rows = []
+    for m in models:
+        params = {k: v for k, v in m.params.items() if k != "importance"}
+        text = ";".join(f"{k}={params[k]}" for k in sorted(params))
+        for f, mean in zip(m.features, m.train_means):
+            rows.append((m.name, f, text, float(mean)))
+    cdata = modeling.classifier_input(_classification_frame(spark, root)).where("is_train")
+    means = cdata.agg(*[F.avg(c).alias(c) for c in modeling.CLASSIFIER_FEATURES]).first()
+    p = modeling.CLASSIFIER_PARAMS
+    text = ";".join(f"{k}={p[k]}" for k in sorted(p))
+    for f in modeling.CLASSIFIER_FEATURES:
+        rows.append(("classifier", f, text, float(means[f])))
+    return spark.createDataFrame(rows, "model string, feature string, params string, train_mean double")
+
+
+def _scored_value_bets(spark: SparkSession, root: str):
+    data, model = _value_bet_model(spark, root)
+    out = run_folder(spark, "value_bets")
+    model.write().overwrite().save(f"{out}/classifier")
+    scored = modeling.value_bet_scores(model, data.where(~F.col("is_train")))
+    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
+
+
+def value_bet_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Train the over-2.5 classifier, bet where it beats the market, summarize."""
+    return modeling.value_bet_summary(_scored_value_bets(spark, root))
+
+
+def scored_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out matches with market and model probabilities and picks."""
+    return _scored_value_bets(spark, root).drop("avg_over_odds")

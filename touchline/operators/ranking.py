@@ -76,7 +76,7 @@ def exact_position(df: DataFrame, group_cols: Sequence[str], order_col: str,
     offsets = sizes.select(*group_cols, "__bucket",
                            F.coalesce(F.sum("__n").over(w_off), F.lit(0)).alias("__offset"))
     w_in = Window.partitionBy(*group_cols, "__bucket").orderBy(order_col, *tie_cols)
-    numbered = with_bucket.withColumn("__pos", F.row_number().over(w_in))
+    numbered = with_bucket.withColumn("__rn", F.row_number().over(w_in))
     return (numbered.join(offsets, [*group_cols, "__bucket"], "left")
-            .withColumn(out_col, (F.col("__offset") + F.col("__pos")).cast("long"))
-            .drop("__bucket", "__pos", "__offset"))
+            .withColumn(out_col, (F.col("__offset") + F.col("__rn")).cast("long"))
+            .drop("__bucket", "__rn", "__offset"))

@@ -25,7 +25,7 @@ from touchline.operators.least_squares import (
     elastic_net, forward_selection, linear_booster, moments, solve_subset, to_original_scale)
 from touchline.operators.profiling import binary_auc, exact_quantiles
 from touchline.operators.sampling import quantile_bins, repeated_folds, stratified_split
-from touchline.operators.term_models import TermModel, Term, linear_terms, term_matrix
+from touchline.operators.term_models import Term, TermModel, linear_terms
 from touchline.plans.cleaning import MATCH_KEY
 
 NUMERIC_PREDICTORS = [
@@ -153,7 +153,7 @@ def split_by_class(frame: DataFrame, p: float = TRAIN_SHARE, seed: int = SEED) -
 def fold_report(frame: DataFrame, k: int = FOLDS, repeats: int = REPEATS,
                 seed: int = SEED) -> DataFrame:
     """Per repeat and class: rows and the smallest and largest fold sizes."""
-    train = split_classification_frame(frame, seed=seed).where("is_train")
+    train = split_classification_frame(frame.checkpoint(), seed=seed).where("is_train").checkpoint()
     folded = repeated_folds(train, "ga_2_5", MATCH_KEY, k, repeats, seed)
     long = folded.select("ga_2_5", F.explode(F.array(*[
         F.struct(F.lit(r).alias("repeat"), F.col(f"fold_{r}").alias("fold"))
@@ -183,9 +183,17 @@ class RegressionData:
 
 
 def regression_data(frame: DataFrame, seed: int = SEED) -> RegressionData:
-    enc = encode(frame)
+    """Encode, split and fold the regression frame and sum its fold Grams.
+
+    The frame and the folded training rows are checkpointed to the shared
+    checkpoint folder: tuning reads them many times, and the stored copy
+    keeps each plan short and survives lost executors.
+    """
+    enc = encode(frame).checkpoint()
     split, _ = split_regression_frame(enc, seed=seed)
-    train = repeated_folds(split.where("is_train"), "bin", MATCH_KEY, FOLDS, REPEATS, seed)
+    split = split.checkpoint()
+    train = repeated_folds(split.where("is_train"), "bin", MATCH_KEY, FOLDS, REPEATS,
+                           seed).checkpoint()
     grams = fold_grams(train, REGRESSION_FEATURES, "total_goals", FOLD_COLS, FOLDS)
     return RegressionData(split, train, split.where(~F.col("is_train")), grams,
                           grams[0].sum(axis=0))
@@ -302,8 +310,7 @@ def tune_splines(data: RegressionData, grid=SPLINE_GRID):
     scores: dict[tuple[int, int], float] = {}
     libraries = {1: library1}
     # Degree 1 works on the first-degree library.
-    g1 = fold_grams(data.train, features, "total_goals", FOLD_COLS, FOLDS,
-                    expand=lambda x: term_matrix(x, library1))
+    g1 = fold_grams(data.train, features, "total_goals", FOLD_COLS, FOLDS, terms=library1)
     total1 = g1[0].sum(axis=0)
     lead, _ = forward_selection(total1, PRODUCT_BASE_TERMS + 1)
     lead_terms = [library1[c - 1] for c in lead[1:]]
@@ -313,7 +320,7 @@ def tune_splines(data: RegressionData, grid=SPLINE_GRID):
     grams = {1: g1}
     if any(d == 2 for d, _ in grid):
         grams[2] = fold_grams(data.train, features, "total_goals", FOLD_COLS, FOLDS,
-                              expand=lambda x: term_matrix(x, libraries[2]))
+                              terms=libraries[2])
     for degree in sorted({d for d, _ in grid}):
         tr, va = split_grams(grams[degree])
         paths = np.array([_path_scores(tr[r, f], va[r, f], max_terms)
@@ -382,9 +389,11 @@ def classifier_pipeline(rate: float, depth: int, min_child: int, rounds: int, se
 
 
 def classifier_input(frame: DataFrame) -> DataFrame:
-    enc = encode(frame)
+    """Encoded classifier rows with ``is_train`` and a 0/1 ``label``, stored
+    (checkpointed) so that training and scoring read the same split."""
+    enc = encode(frame).checkpoint()
     return (split_classification_frame(enc)
-            .withColumn("label", (F.col("ga_2_5") == "Y").cast("double")))
+            .withColumn("label", (F.col("ga_2_5") == "Y").cast("double"))).checkpoint()
 
 
 def probability_of_over(scored: DataFrame) -> F.Column:
@@ -444,7 +453,7 @@ def tune_classifier(spark: SparkSession, frame: DataFrame, grid=CLASSIFIER_GRID,
     """
     from concurrent.futures import ThreadPoolExecutor
     data = classifier_input(frame)
-    train = repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, k, repeats).persist()
+    train = repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, k, repeats).checkpoint()
 
     def run(cand):
         rate, depth, child = cand
@@ -469,6 +478,5 @@ def tune_classifier(spark: SparkSession, frame: DataFrame, grid=CLASSIFIER_GRID,
         results = list(pool.map(run, grid))
     best = max(results, key=lambda t: t[3])
     model = classifier_pipeline(best[0], best[1], best[2], rounds).fit(train)
-    train.unpersist()
     table = [(*r, r is best) for r in results]
     return table, model
