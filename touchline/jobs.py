@@ -599,3 +599,72 @@ def value_bet_backtest(spark: SparkSession, root: str) -> DataFrame:
 def scored_matches(spark: SparkSession, root: str) -> DataFrame:
     """Held-out matches with market and model probabilities and picks."""
     return _scored_value_bets(spark, root).drop("avg_over_odds")
+
+
+# ---- the whole chain ----------------------------------------------------
+
+def refresh_all_outputs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the chain from landed files to tables, features, back-tests,
+    models and the database load, one stored stage at a time.
+
+    Each stage writes its table under ``out_dir`` and later stages read the
+    stored tables, so lineage stays short. A stage whose output is complete
+    (Spark's success marker is present) is skipped, so running again with
+    the same ``out_dir`` after a stop resumes at the first unfinished stage.
+    Returns one row per stage: rows stored and whether it ran or was reused.
+    """
+    out = out_dir or run_folder(spark, "refresh")
+    t = FeedTables(spark, root)
+    report = []
+
+    def stage(name: str, build) -> DataFrame:
+        path = f"{out}/{name}"
+        if files.path_exists(spark, f"{path}/_SUCCESS"):
+            status = "reused"
+        else:
+            build().write.mode("overwrite").parquet(path)
+            status = "ran"
+        df = spark.read.parquet(path)
+        report.append((name, df.count(), status))
+        return df
+
+    clean = stage("clean_matches", lambda: cleaning.clean_matches(t.lines, t.files))
+    stage("quarantine", lambda: cleaning.quarantine_bad_lines(t.lines, t.files))
+    league = stage("league_table", lambda: standings.league_table(clean, t.divisions))
+    stage("home_table", lambda: standings.home_table(clean))
+    stage("away_table", lambda: standings.away_table(clean))
+    stage("match_features", lambda: features.match_features(clean, league))
+    ledger = stage("h2h_ledger", lambda: backtest.h2h_ledger(clean, **_rule()))
+    stage("h2h_summary", lambda: backtest.ledger_summary(ledger))
+    frame = stage("regression_frame", lambda: features.regression_frame(clean, league))
+
+    def models() -> DataFrame:
+        data = modeling.regression_data(frame)
+        rows = []
+        for tune in (modeling.tune_elastic_net, modeling.tune_splines, modeling.tune_boosted):
+            table, model = tune(data)
+            model.save(spark, f"{out}/models/{model.name}")
+            best = [r for r in table if r[-1]][0]
+            rows.append((model.name, float(best[-2]), model.to_json()))
+        return spark.createDataFrame(rows, "model string, cv_rmse double, definition string")
+
+    stage("goal_models", models)
+    cls_frame = stage("classification_frame",
+                      lambda: features.classification_frame(clean, league))
+
+    def value_bets() -> DataFrame:
+        data = modeling.classifier_input(cls_frame)
+        model = modeling.fit_classifier(data.where("is_train"))
+        model.write().overwrite().save(f"{out}/models/classifier")
+        return modeling.value_bet_scores(model, data.where(~F.col("is_train")))
+
+    scored = stage("value_bet_scores", value_bets)
+    stage("value_bet_summary", lambda: modeling.value_bet_summary(scored))
+    rows = stage("database_rows", lambda: store.database_rows(t.lines, t.files))
+
+    def load() -> DataFrame:
+        return store.load_into_store(spark, t.store, rows, f"{out}/results_table",
+                                     f"{out}/rejected_rows")
+
+    stage("database_load", load)
+    return spark.createDataFrame(report, "stage string, rows bigint, status string")
