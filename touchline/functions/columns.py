@@ -29,9 +29,13 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters trimmed from text and collapsed inside names.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: str | Column) -> Column:
     """Strip leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -44,10 +48,19 @@ def is_blank(c: str | Column) -> Column:
     return blank_to_null(c).isNull()
 
 
+def _collapse_spaces(t: Column) -> Column:
+    """Turn inner white-space runs into one space; the regular expression
+    runs only on the few values that need it."""
+    needs = t.contains("  ")
+    for ch in WHITESPACE[1:]:
+        needs = needs | t.contains(ch)
+    return F.when(needs, F.regexp_replace(t, r"\s+", " ")).otherwise(t)
+
+
 def normalize_name(c: str | Column) -> Column:
     """Canonical club name: trimmed, inner white-space runs made one space,
     upper-cased with Unicode rules. Blank names become null."""
-    return F.upper(F.regexp_replace(blank_to_null(c), r"\s+", " "))
+    return F.upper(_collapse_spaces(blank_to_null(c)))
 
 
 def normalize_division(c: str | Column) -> Column:
@@ -60,7 +73,8 @@ def matchup_key(home: str | Column, away: str | Column) -> Column:
     return F.translate(F.concat(col_(home), F.lit("v"), col_(away)), " ", "_")
 
 
-_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+def _all_digits(t: Column, lengths: Sequence[int]) -> Column:
+    return (F.length(t).isin(*lengths) & (F.translate(t, "0123456789", "") == F.lit("")))
 
 
 def parse_day_first_date(text: str | Column) -> Column:
@@ -68,18 +82,20 @@ def parse_day_first_date(text: str | Column) -> Column:
 
     White space around the text is ignored. Two-digit years at or above the
     century pivot mean 19yy, lower ones 20yy. Impossible calendar dates
-    (31/02) give null rather than an error.
+    (31/02) give null rather than an error. Splitting and digit checks avoid
+    regular expressions, which dominate the cost of cleaning.
     """
-    t = trim_ws(text)
-    day = F.regexp_extract(t, _DATE_RE, 1)
-    month = F.regexp_extract(t, _DATE_RE, 2)
-    year_txt = F.regexp_extract(t, _DATE_RE, 3)
+    parts = F.split(trim_ws(text), "/")
+    day, month, year_txt = (F.get(parts, F.lit(i)) for i in range(3))
+    ok = ((F.size(parts) == 3) & _all_digits(day, (1, 2)) & _all_digits(month, (1, 2))
+          & _all_digits(year_txt, (2, 4)))
     yy = year_txt.cast("int")
     year = (F.when(F.length(year_txt) == 4, yy)
             .when(yy >= CENTURY_PIVOT, yy + 1900)
             .otherwise(yy + 2000))
-    iso = F.concat_ws("-", year.cast("string"), month, day)
-    return F.when(t.rlike(_DATE_RE), F.try_to_date(iso, "y-M-d"))
+    stamp = F.try_make_timestamp_ntz(year, month.cast("int"), day.cast("int"),
+                                     F.lit(0), F.lit(0), F.lit(0))
+    return F.when(ok, F.to_date(stamp))
 
 
 _TIME_RE = r"^(\d{1,2}):(\d{2})$"

@@ -79,7 +79,7 @@ def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
     # group (its line id joins the partition key), so the many lines with
     # empty keys never pile up in one task.
     rejected = F.col("reason").isNotNull()
-    w = Window.partitionBy(*key_scope, *MATCH_KEY, "reason",
+    w = Window.partitionBy(*key_scope, *MATCH_KEY,
                            F.when(rejected, F.col("file_id")), F.when(rejected, F.col("line_no")))
     order = F.struct("line_no", "file_id")
     return (typed
