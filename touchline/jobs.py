@@ -18,9 +18,17 @@ from touchline.sources import feeds, files
 from touchline.sources.tables import FeedTables
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
+def _clean(spark: SparkSession, root: str, stored: bool = True) -> DataFrame:
+    """Clean matches of the feed under ``root``.
+
+    Jobs that read the clean table more than once (aggregates, windows and
+    the scalar earliest season) get it stored once as a checkpoint in the
+    shared checkpoint folder, so the parse and de-duplication run once and
+    later plans start from the stored table.
+    """
     t = FeedTables(spark, root)
-    return cleaning.clean_matches(t.lines, t.files)
+    clean = cleaning.clean_matches(t.lines, t.files)
+    return clean.checkpoint() if stored else clean
 
 
 def _league(spark: SparkSession, root: str, away_loss_points: int = 0) -> DataFrame:
@@ -128,23 +136,23 @@ def games_played_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def meeting_index(spark: SparkSession, root: str) -> DataFrame:
     """Meeting count and 1-based meeting number of each ordered pair."""
     from touchline.operators.history import meeting_index as _mi
-    return _mi(_clean(spark, root)).select(
+    return _mi(_clean(spark, root, stored=False)).select(
         *cleaning.MATCH_KEY, "meetings", F.col("idx").cast("int").alias("idx"))
 
 
 def goal_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Total goals, margin, goal-line flags, band and month per match."""
-    return features.goal_outcomes(_clean(spark, root))
+    return features.goal_outcomes(_clean(spark, root, stored=False))
 
 
 def over_under_returns(spark: SparkSession, root: str) -> DataFrame:
     """Settled one-unit over and under 2.5 bets per match."""
-    return features.over_under_returns(_clean(spark, root))
+    return features.over_under_returns(_clean(spark, root, stored=False))
 
 
 def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Market probability and pick for over 2.5 goals per match."""
-    return features.implied_probabilities(_clean(spark, root))
+    return features.implied_probabilities(_clean(spark, root, stored=False))
 
 
 def drop_first_season(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +162,7 @@ def drop_first_season(spark: SparkSession, root: str) -> DataFrame:
 
 def first_per_team_day(spark: SparkSession, root: str) -> DataFrame:
     """One match per club and day."""
-    return features.first_per_team_day(_clean(spark, root)).select(*cleaning.MATCH_KEY)
+    return features.first_per_team_day(_clean(spark, root, stored=False)).select(*cleaning.MATCH_KEY)
 
 
 def prior_season_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -359,28 +367,28 @@ def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def count_rows_and_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Matches, pairings and clubs per season and division, and overall."""
-    return reports.count_rows_and_pairs(_clean(spark, root))
+    return reports.count_rows_and_pairs(_clean(spark, root, stored=False))
 
 
 def distinct_teams_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate club counts per division and season."""
-    return reports.distinct_teams_approx(_clean(spark, root))
+    return reports.distinct_teams_approx(_clean(spark, root, stored=False))
 
 
 def latest_matches(spark: SparkSession, root: str) -> DataFrame:
     """Six latest matches of each division."""
-    return reports.latest_matches(_clean(spark, root))
+    return reports.latest_matches(_clean(spark, root, stored=False))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per column of the clean match table."""
-    return reports.clean_null_profile(_clean(spark, root))
+    return reports.clean_null_profile(_clean(spark, root, stored=False))
 
 
 def summary_stats_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of goals, shots and odds over all clean matches."""
     from touchline.operators.profiling import summary_stats_approx as _ssa
-    return _ssa(_clean(spark, root), reports.APPROX_SUMMARY_COLUMNS)
+    return _ssa(_clean(spark, root, stored=False), reports.APPROX_SUMMARY_COLUMNS)
 
 
 def market_classification_metrics(spark: SparkSession, root: str) -> DataFrame:

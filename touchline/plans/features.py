@@ -29,13 +29,20 @@ CLASSIFICATION_PREDICTORS = [c for c in REGRESSION_PREDICTORS
                              if c not in ("home_div_change", "home_prev_position")]
 
 
-def drop_first_season(matches: DataFrame) -> DataFrame:
+def earliest_season(matches: DataFrame) -> F.Column:
+    """The smallest season label present, as a scalar subquery: one small
+    aggregate whose value the main plan filters on, without pairing rows."""
+    return matches.select(F.min("season")).scalar()
+
+
+def drop_first_season(matches: DataFrame, earliest: F.Column | None = None) -> DataFrame:
     """Remove the earliest season label present (labels compare as text).
 
-    The minimum is a scalar subquery: one small aggregate job whose value
-    the main plan filters on, without pairing any rows.
+    ``earliest`` may be given when it is already known from an upstream
+    table with the same seasons, which saves a pass over ``matches``.
     """
-    earliest = matches.select(F.min("season")).scalar()
+    if earliest is None:
+        earliest = earliest_season(matches)
     return matches.where(F.col("season") != earliest)
 
 
@@ -149,7 +156,9 @@ def match_features(matches: DataFrame, table: DataFrame) -> DataFrame:
     m = meeting_index(matches)
     m = prior_season_enrichment(m, table)
     m = first_per_team_day(m)
-    m = drop_first_season(m)
+    # Keeping one match per club and day never empties a season, so the
+    # earliest season is read from the input rather than the windowed rows.
+    m = drop_first_season(m, earliest_season(matches))
     implied = implied_probability("avg_over_odds")
     return m.select(
         "*", *goal_outcome_columns(), *over_under_columns(),
