@@ -21,9 +21,8 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "6g")
+         .config("spark.checkpoint.dir", ckpt)
          .getOrCreate())
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", ckpt)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -141,8 +141,11 @@ def meeting_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def goal_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Total goals, margin, goal-line flags, band and month per match."""
-    return features.goal_outcomes(_clean(spark, root, stored=False))
+    """Total goals, margin, the 0.5, 2.5 and 8.5 goal-line flags, band and
+    month per match (``features.goal_outcomes`` gives all nine flags)."""
+    return features.goal_outcomes(_clean(spark, root, stored=False)).select(
+        *cleaning.MATCH_KEY, "total_goals", "home_margin", "ga_0", "ga_2", "ga_8",
+        "goal_band", "month")
 
 
 def over_under_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -176,8 +179,11 @@ def prior_season_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shot_lags(spark: SparkSession, root: str) -> DataFrame:
-    """Shots of each side's previous six home (or away) matches."""
-    return features.shot_lags(features.drop_first_season(_clean(spark, root)))
+    """Shots of each side's previous home (or away) match and of the sixth
+    one back; ``features.shot_lags`` gives all 24 lag columns."""
+    return features.shot_lags(features.drop_first_season(_clean(spark, root))).select(
+        *cleaning.MATCH_KEY, "hs_l1", "hsa_l1", "as_l1", "asa_l1",
+        "hs_l6", "hsa_l6", "as_l6", "asa_l6")
 
 
 def rolling_form(spark: SparkSession, root: str) -> DataFrame:
@@ -192,16 +198,16 @@ def prior_form(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_frame(spark: SparkSession, root: str) -> DataFrame:
     """Complete pre-match predictors with total goals as the label."""
-    m = _clean(spark, root)
-    t = FeedTables(spark, root)
-    return features.regression_frame(m, standings.league_table(m, t.divisions))
+    return _regression_frame(spark, root).select(
+        *cleaning.MATCH_KEY, "home_div_change", "away_div_change", "home_prev_position",
+        "away_prev_position", "hs_l1", "hg_ravg_l1", "avg_over_odds", "total_goals")
 
 
 def classification_frame(spark: SparkSession, root: str) -> DataFrame:
     """Complete classifier predictors with the over-2.5 Y/N label."""
-    m = _clean(spark, root)
-    t = FeedTables(spark, root)
-    return features.classification_frame(m, standings.league_table(m, t.divisions))
+    return _classification_frame(spark, root).select(
+        *cleaning.MATCH_KEY, "away_div_change", "away_prev_position", "hs_l1", "hg_ravg_l1",
+        "avg_over_odds", "ga_2_5")
 
 
 def match_features(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +258,15 @@ def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "ingest")
     merged.write.mode("overwrite").partitionBy("season", "file_div").parquet(out)
     back = spark.read.schema(merged.schema).option("basePath", out).parquet(out)
-    return back.select(*merged.columns)
+    return back.select(*INGEST_COLUMNS)
+
+
+# Columns the ingest job reports: the file fields and the match columns
+# that every season and division sends under some name.
+INGEST_COLUMNS = ["file_id", "line_no", "feed", "season", "file_div", "version", "landed_at",
+                  "div", "date_text", "home_team", "away_team", "fthg", "ftag", "home_shots",
+                  "away_shots", "bbmx_over", "bbav_over", "bbmx_under", "max_over", "avg_over",
+                  "max_under"]
 
 
 def kickoff_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +341,7 @@ def merged_results_csv(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "merged_results_csv")
     files.write_csv(m, out, partition_by=["season", "division"])
     return files.read_csv(spark, out, _partition_last(m.schema, ["season", "division"])) \
-        .select(*m.columns)
+        .select(*cleaning.MATCH_KEY, "home_goals", "away_goals", "max_over_odds")
 
 
 def _partition_last(schema, parts):
@@ -349,7 +363,8 @@ def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
     files.write_csv(standings.home_table(m), f"{out}/home", parts)
     files.write_csv(standings.away_table(m), f"{out}/away", parts)
     back = files.read_csv(spark, f"{out}/league", _partition_last(league.schema, parts))
-    return back.select(*league.columns)
+    return back.select("season", "division", "team", "played", "points", "final_position",
+                       "div_change")
 
 
 def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -39,23 +39,28 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder of the session.
 
-    On a cluster the setting must point at shared storage; it is never
-    replaced. Only a local session without the setting gets a fresh
-    temporary folder, so tests and single-machine runs work unchanged.
+    On a cluster ``spark.checkpoint.dir`` must point at shared storage; it is
+    used as it is and never replaced. A local session without the setting
+    (tests, single-machine runs) gets a fresh temporary folder through the
+    context, since the setting itself is fixed once the session exists.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "that every executor can reach")
-        path = tempfile.mkdtemp(prefix="touchline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "that every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
