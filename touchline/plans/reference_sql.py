@@ -309,6 +309,202 @@ SELECT f.file_id, f.season, f.div, n.column_name,
 FROM feed_files f, names n
 """
 
+FIRST_PER_TEAM_DAY_SQL = "WITH " + CLEAN_MATCHES_CTE + """,
+s1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_date, home_team
+                                                   ORDER BY season, division, away_team) AS r1
+                      FROM clean) WHERE r1 = 1),
+s2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_date, away_team
+                                                   ORDER BY season, division, home_team) AS r2
+                      FROM s1) WHERE r2 = 1)
+SELECT season, division, match_date, home_team, away_team FROM s2
+"""
+
+_SIDES_JOIN = """
+LEFT JOIN league h ON h.season = c.season AND h.division = c.division AND h.team = c.home_team
+LEFT JOIN league a ON a.season = c.season AND a.division = c.division AND a.team = c.away_team"""
+
+PRIOR_SEASON_ENRICHMENT_SQL = "WITH " + _league_cte(0) + """
+SELECT c.season, c.division, c.match_date, c.home_team, c.away_team,
+       h.prev_division AS home_prev_division, h.div_change AS home_div_change,
+       h.prev_position AS home_prev_position, a.prev_division AS away_prev_division,
+       a.div_change AS away_div_change, a.prev_position AS away_prev_position
+FROM clean c""" + _SIDES_JOIN
+
+
+def _form_cols(lo: int, hi: int, suffix: str) -> list[str]:
+    frame = f"ROWS BETWEEN {lo} PRECEDING AND {'CURRENT ROW' if hi == 0 else str(hi) + ' PRECEDING'}"
+    home = [("hg", "home_goals"), ("hga", "away_goals"), ("hs", "home_shots"), ("hsa", "away_shots")]
+    away = [("ag", "away_goals"), ("aga", "home_goals"), ("as", "away_shots"), ("asa", "home_shots")]
+    cols = [f"avg(CAST({c} AS DOUBLE)) OVER (wh {frame}) AS {n}{suffix}" for n, c in home]
+    cols += [f"avg(CAST({c} AS DOUBLE)) OVER (wa {frame}) AS {n}{suffix}" for n, c in away]
+    return cols
+
+
+# Pre-match predictors of every match after the earliest season: prior-season
+# standing of both sides, lag-1 shots, prior form, market odds, total goals.
+_PRE_MATCH_CTE = "WITH " + _league_cte(0) + """,
+base AS (SELECT * FROM clean WHERE season <> (SELECT min(season) FROM clean)),
+f AS (
+  SELECT season, division, match_date, home_team, away_team,
+         lag(home_shots) OVER wh AS hs_l1, lag(away_shots) OVER wh AS hsa_l1,
+         lag(away_shots) OVER wa AS as_l1, lag(home_shots) OVER wa AS asa_l1,
+         """ + ", ".join(_form_cols(6, 1, "_ravg_l1")) + """,
+         avg_over_odds, CAST(home_goals + away_goals AS INT) AS total_goals
+  FROM base""" + _SIDE_WINDOWS + """),
+pre AS (
+  SELECT c.*, h.div_change AS home_div_change, h.prev_position AS home_prev_position,
+         a.div_change AS away_div_change, a.prev_position AS away_prev_position
+  FROM f c""" + _SIDES_JOIN + """)
+"""
+_FORM_L1 = ["hg_ravg_l1", "hga_ravg_l1", "hs_ravg_l1", "hsa_ravg_l1",
+            "ag_ravg_l1", "aga_ravg_l1", "as_ravg_l1", "asa_ravg_l1"]
+_REGRESSION_COLUMNS = (["home_div_change", "away_div_change", "home_prev_position",
+                        "away_prev_position", "hs_l1", "hsa_l1", "as_l1", "asa_l1"]
+                       + _FORM_L1 + ["avg_over_odds", "total_goals"])
+_CLASSIFICATION_COLUMNS = [c for c in _REGRESSION_COLUMNS
+                           if c not in ("home_div_change", "home_prev_position")]
+
+REGRESSION_FRAME_SQL = _PRE_MATCH_CTE + """
+SELECT season, division, match_date, home_team, away_team, home_div_change, away_div_change,
+       home_prev_position, away_prev_position, hs_l1, hg_ravg_l1, avg_over_odds, total_goals
+FROM pre WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _REGRESSION_COLUMNS)
+
+_CLASSIFICATION_CTE = _PRE_MATCH_CTE + """,
+cf AS (SELECT *, CASE WHEN total_goals > 2.5 THEN 'Y' ELSE 'N' END AS ga_2_5 FROM pre
+       WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _CLASSIFICATION_COLUMNS) + ")"
+
+CLASSIFICATION_FRAME_SQL = _CLASSIFICATION_CTE + """
+SELECT season, division, match_date, home_team, away_team, away_div_change, away_prev_position,
+       hs_l1, hg_ravg_l1, avg_over_odds, ga_2_5 FROM cf
+"""
+
+CLASS_BALANCE_SQL = _CLASSIFICATION_CTE + """
+SELECT ga_2_5, count(*) AS rows, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM cf GROUP BY ga_2_5
+"""
+
+
+def _half_even_ratio(num: str, den: str, places: int) -> str:
+    """num / den rounded half to even, in exact integer arithmetic (den > 0)."""
+    scale = 10 ** places
+    a = f"(abs(CAST({num} AS HUGEINT)) * {scale})"
+    d = f"CAST({den} AS HUGEINT)"
+    q, r = f"({a} // {d})", f"({a} % {d})"
+    return (f"CASE WHEN {den} IS NULL OR {den} = 0 OR {num} IS NULL THEN NULL ELSE "
+            f"CAST(sign({num}) * ({q} + CASE WHEN 2 * {r} > {d} THEN 1 "
+            f"WHEN 2 * {r} = {d} THEN {q} % 2 ELSE 0 END) AS DOUBLE) / {scale} END")
+
+
+# Meetings of each ordered pair after the earliest season, in order.
+_MEETINGS = _BASE + """,
+m AS (SELECT home_team, away_team, match_date, season, division, max_over_odds,
+             CAST(home_goals + away_goals AS INT) AS tg,
+             row_number() OVER w AS pos, count(*) OVER (PARTITION BY home_team, away_team) AS n
+      FROM base WINDOW w AS (PARTITION BY home_team, away_team ORDER BY match_date, season, division))"""
+
+
+def _h2h_bets_cte(params: str) -> str:
+    """Bets of every rule in ``params`` (a query with columns thresh, matches, goals)."""
+    part = "PARTITION BY thresh, matches, goals, home_team, away_team"
+    return _MEETINGS + f""",
+params AS ({params}),
+walk AS (SELECT p.thresh, p.matches, p.goals, m.*, coalesce(m.tg >= p.goals, false) AS hit
+         FROM m, params p WHERE m.pos < m.n AND p.thresh >= 1),
+cum AS (SELECT *, sum(CAST(hit AS INT)) OVER ({part} ORDER BY pos) AS hits FROM walk),
+cand AS (SELECT * FROM cum WHERE hit AND hits % thresh = 0),
+gaps AS (SELECT *, pos - coalesce(lag(pos) OVER ({part} ORDER BY pos), 0) AS gap FROM cand),
+mx AS (SELECT *, max(gap) OVER ({part} ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS max_gap FROM gaps),
+sig AS (SELECT thresh, matches, goals, home_team, away_team, pos FROM mx WHERE max_gap <= matches),
+bets AS (SELECT DISTINCT s.thresh, s.matches, s.goals, b.season, b.division, b.match_date,
+                b.home_team, b.away_team, b.tg, b.max_over_odds
+         FROM sig s JOIN m b ON b.home_team = s.home_team AND b.away_team = s.away_team
+                             AND b.pos = s.pos + 1),
+settled AS (SELECT *, CASE WHEN tg > 2.5 THEN max_over_odds WHEN tg <= 2.5 THEN 0 END AS ret
+            FROM bets)"""
+
+
+H2H_BACKTEST_LEDGER_SQL = _h2h_bets_cte("SELECT 3 AS thresh, 6 AS matches, 4 AS goals") + """
+SELECT season, division, match_date, home_team, away_team, tg AS total_goals,
+       thresh AS threshold, matches AS prev_matches, goals AS min_goals, 1.0 AS stake,
+       ret AS bet_return, ret - 1.0 AS profit
+FROM settled
+"""
+
+_MONEY_SUMS = """
+  count(*) FILTER (WHERE ret IS NOT NULL) AS bets,
+  count(*) FILTER (WHERE ret IS NOT NULL AND tg > 2.5) AS won,
+  coalesce(round_even(sum(CASE WHEN ret IS NOT NULL THEN CAST(1 AS DECIMAL(18, 4)) END), 2), 0)
+    AS staked_d,
+  coalesce(round_even(sum(CAST(ret AS DECIMAL(18, 4))), 2), 0) AS returns_d,
+  coalesce(round_even(sum(CAST(ret - 1 AS DECIMAL(18, 4))), 2), 0) AS profit_d"""
+
+_ROI = _half_even_ratio("CAST(profit_d * 100 AS BIGINT)", "CAST(staked_d * 100 AS BIGINT)", 2)
+
+H2H_BACKTEST_SUMMARY_SQL = _h2h_bets_cte("SELECT 3 AS thresh, 6 AS matches, 4 AS goals") + """,
+agg AS (SELECT count(*) FILTER (WHERE ret IS NULL) AS no_odds,
+               median(thresh) FILTER (WHERE ret IS NOT NULL) AS threshold,
+               median(matches) FILTER (WHERE ret IS NOT NULL) AS prev_matches,
+               median(goals) FILTER (WHERE ret IS NOT NULL) AS min_goals, """ + _MONEY_SUMS + """
+        FROM settled)
+SELECT bets, no_odds, won, """ + _half_even_ratio("won", "bets", 2) + """ AS win_rate,
+       CAST(threshold AS DOUBLE) AS threshold, CAST(prev_matches AS DOUBLE) AS prev_matches,
+       CAST(min_goals AS DOUBLE) AS min_goals, CAST(staked_d AS DOUBLE) AS staked,
+       CAST(returns_d AS DOUBLE) AS returns, CAST(profit_d AS DOUBLE) AS profit, """ + _ROI + """ AS roi
+FROM agg
+"""
+
+H2H_PARAMETER_SWEEP_SQL = _h2h_bets_cte(
+    "SELECT t.thresh, w.matches, g.goals FROM range(1, 5) t(thresh), range(3, 9) w(matches), "
+    "range(2, 6) g(goals)") + """,
+grid AS (SELECT CAST(t.thresh AS INT) AS thresh, CAST(w.matches AS INT) AS matches,
+                CAST(g.goals AS INT) AS goals
+         FROM range(1, 5) t(thresh), range(3, 9) w(matches), range(2, 6) g(goals)),
+per AS (SELECT thresh, matches, goals, """ + _MONEY_SUMS + """
+        FROM settled GROUP BY thresh, matches, goals),
+j AS (SELECT g.thresh, g.matches, g.goals, coalesce(p.bets, 0) AS bets, coalesce(p.won, 0) AS won,
+             coalesce(p.staked_d, 0) AS staked_d, coalesce(p.returns_d, 0) AS returns_d,
+             coalesce(p.profit_d, 0) AS profit_d
+      FROM grid g LEFT JOIN per p ON p.thresh = g.thresh AND p.matches = g.matches
+                                   AND p.goals = g.goals)
+SELECT thresh, matches, goals, CAST(bets AS BIGINT) AS bets, CAST(won AS BIGINT) AS won,
+       CAST(staked_d AS DOUBLE) AS staked, CAST(returns_d AS DOUBLE) AS returns,
+       CAST(profit_d AS DOUBLE) AS profit, """ + _ROI + """ AS roi
+FROM j
+"""
+
+_TIME_RE = r"'^(\d{1,2}):(\d{2})$'"
+_KICKOFF = (f"CASE WHEN match_date IS NULL THEN NULL "
+            f"WHEN NOT has_time THEN CAST(match_date AS TIMESTAMP) + INTERVAL 15 HOUR "
+            f"WHEN regexp_matches(trim(time_text), {_TIME_RE}) THEN try(make_timestamp("
+            f"year(match_date), month(match_date), day(match_date), "
+            f"CAST(regexp_extract(trim(time_text), {_TIME_RE}, 1) AS BIGINT), "
+            f"CAST(regexp_extract(trim(time_text), {_TIME_RE}, 2) AS BIGINT), 0.0)) END")
+
+KICKOFF_TIMESTAMPS_SQL = "WITH " + CURRENT_LINES_CTE + f"""
+SELECT DISTINCT file_id, line_no, match_date, {_KICKOFF} AS kickoff FROM parsed
+"""
+
+_DB_ROWS_CTE = "WITH " + CURRENT_LINES_CTE + f""",
+db AS (SELECT div, {_KICKOFF} AS date_time, home_team, away_team FROM parsed
+       WHERE nullif(trim(div), '') IS NOT NULL)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = _DB_ROWS_CTE + """,
+rows AS (SELECT * FROM db WHERE date_time IS NOT NULL)
+SELECT rule, (SELECT count(*) FROM rows) AS rows, violations FROM (
+  SELECT 'id_not_null' AS rule, 0 AS violations
+  UNION ALL SELECT 'id_unique', 0
+  UNION ALL SELECT 'div_not_null', count(*) FILTER (WHERE div IS NULL) FROM rows
+  UNION ALL SELECT 'date_time_not_null', count(*) FILTER (WHERE date_time IS NULL) FROM rows
+  UNION ALL SELECT 'home_team_not_null', count(*) FILTER (WHERE home_team IS NULL) FROM rows
+  UNION ALL SELECT 'away_team_not_null', count(*) FILTER (WHERE away_team IS NULL) FROM rows
+  UNION ALL SELECT 'div_length', count(*) FILTER (WHERE length(div) > 50) FROM rows
+  UNION ALL SELECT 'home_team_length', count(*) FILTER (WHERE length(home_team) > 50) FROM rows
+  UNION ALL SELECT 'away_team_length', count(*) FILTER (WHERE length(away_team) > 50) FROM rows)
+"""
+
+
 STATEMENTS = {
     "latest_file_versions": LATEST_FILE_VERSIONS_SQL,
     "restatement_lag": RESTATEMENT_LAG_SQL,
@@ -333,4 +529,14 @@ STATEMENTS = {
     "store_duplicate_matches": STORE_DUPLICATE_MATCHES_SQL,
     "team_name_variants": TEAM_NAME_VARIANTS_SQL,
     "header_drift": HEADER_DRIFT_SQL,
+    "first_per_team_day": FIRST_PER_TEAM_DAY_SQL,
+    "prior_season_enrichment": PRIOR_SEASON_ENRICHMENT_SQL,
+    "regression_frame": REGRESSION_FRAME_SQL,
+    "classification_frame": CLASSIFICATION_FRAME_SQL,
+    "class_balance": CLASS_BALANCE_SQL,
+    "h2h_backtest_ledger": H2H_BACKTEST_LEDGER_SQL,
+    "h2h_backtest_summary": H2H_BACKTEST_SUMMARY_SQL,
+    "h2h_parameter_sweep": H2H_PARAMETER_SWEEP_SQL,
+    "kickoff_timestamps": KICKOFF_TIMESTAMPS_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
 }
