@@ -349,12 +349,17 @@ def tune_splines(data: RegressionData, grid=SPLINE_GRID):
 
 def regression_metrics(scored: DataFrame, label: str = "total_goals",
                        pred: str = "prediction") -> DataFrame:
-    """Rows, RMSE, MAE and squared correlation of predictions and labels."""
+    """Rows, RMSE, MAE and squared correlation of predictions and labels.
+
+    The squared correlation is null when either side is constant (its
+    variance is zero), as a correlation is undefined there.
+    """
     e = F.col(pred) - F.col(label)
+    p, y = F.col(pred).cast("double"), F.col(label).cast("double")
+    cov = F.covar_pop(p, y)
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(e * e)).alias("rmse"),
                       F.avg(F.abs(e)).alias("mae"),
-                      F.pow(F.corr(F.col(pred).cast("double"), F.col(label).cast("double")), 2)
-                      .alias("rsq"))
+                      F.try_divide(cov * cov, F.var_pop(p) * F.var_pop(y)).alias("rsq"))
 
 
 def linear_importance(model: TermModel, sd: np.ndarray) -> list[float]:
