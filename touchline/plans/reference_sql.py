@@ -505,6 +505,177 @@ SELECT rule, (SELECT count(*) FROM rows) AS rows, violations FROM (
 """
 
 
+QUARANTINE_BAD_LINES_SQL = "WITH " + CURRENT_LINES_CTE + """,
+flags AS (
+  SELECT *, nullif(trim(div), '') IS NULL AND nullif(trim(date_text), '') IS NULL
+            AND nullif(trim(home_team), '') IS NULL AND nullif(trim(away_team), '') IS NULL
+              AS is_blank,
+         division IS NOT NULL AND match_date IS NOT NULL AND home_n IS NOT NULL
+           AND away_n IS NOT NULL AS is_valid
+  FROM parsed),
+firsts AS (
+  SELECT season, division, match_date, home_n, away_n, min((line_no, file_id)) AS first_line
+  FROM flags WHERE is_valid GROUP BY season, division, match_date, home_n, away_n),
+reasons AS (
+  SELECT f.file_id, f.line_no, f.date_text, f.div,
+         CASE WHEN f.is_blank THEN 'blank'
+              WHEN f.division IS NULL THEN 'no_division'
+              WHEN f.match_date IS NULL THEN 'bad_date'
+              WHEN f.home_n IS NULL OR f.away_n IS NULL THEN 'no_team'
+              WHEN (f.line_no, f.file_id) <> x.first_line THEN 'repeat' END AS reason
+  FROM flags f LEFT JOIN firsts x
+    ON f.is_valid AND x.season = f.season AND x.division = f.division
+       AND x.match_date = f.match_date AND x.home_n = f.home_n AND x.away_n = f.away_n)
+SELECT DISTINCT file_id, line_no, reason, date_text, div FROM reasons WHERE reason IS NOT NULL
+"""
+
+# Valid lines of every landed file, all versions and seasons, keyed as in
+# cleaning; repeats within one file keep the lowest line number.
+FILE_MATCHES_CTE = f"""
+atl AS (SELECT l.*, f.season, f.feed, f.version, f.landed_at, f.div AS file_div
+        FROM match_lines l JOIN feed_files f USING (file_id)),
+atyped AS (SELECT atl.*, {_TRIM.format(c='date_text')} AS dt,
+                  upper(nullif({_TRIM.format(c='div')}, '')) AS division,
+                  {_NAME.format(c='home_team')} AS home_n, {_NAME.format(c='away_team')} AS away_n
+           FROM atl),
+aparsed AS (SELECT *, {_DATE} AS match_date FROM atyped),
+fm AS (SELECT * FROM (
+         SELECT *, row_number() OVER (PARTITION BY file_id, season, division, match_date, home_n,
+                                                   away_n ORDER BY line_no) AS frn
+         FROM aparsed WHERE division IS NOT NULL AND match_date IS NOT NULL
+                            AND home_n IS NOT NULL AND away_n IS NOT NULL) WHERE frn = 1)
+"""
+
+RESTATED_SCORES_SQL = "WITH " + FILE_MATCHES_CTE + """,
+cur AS (SELECT feed, season, div AS file_div, file_id AS cur_file_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY feed, season, div
+                                       ORDER BY version DESC, landed_at DESC, file_id DESC) AS rn
+          FROM feed_files) WHERE rn = 1),
+tagged AS (SELECT fm.*, cur.cur_file_id FROM fm JOIN cur USING (feed, season, file_div)),
+new AS (SELECT * FROM tagged WHERE file_id = cur_file_id),
+old AS (SELECT * FROM tagged WHERE file_id <> cur_file_id)
+SELECT o.season, o.division, o.match_date, o.home_n AS home_team, o.away_n AS away_team,
+       o.version AS old_version, n.version AS new_version, o.fthg AS old_home_goals,
+       o.ftag AS old_away_goals, n.fthg AS new_home_goals, n.ftag AS new_away_goals
+FROM old o JOIN new n ON o.feed = n.feed AND o.season = n.season AND o.division = n.division
+  AND o.match_date = n.match_date AND o.home_n = n.home_n AND o.away_n = n.away_n
+WHERE (o.fthg IS DISTINCT FROM n.fthg OR o.ftag IS DISTINCT FROM n.ftag)
+  AND o.version < n.version
+"""
+
+_UPSERT_CTE = "WITH " + FILE_MATCHES_CTE + """,
+upsert AS (
+  SELECT season, division, match_date, home_n AS home_team, away_n AS away_team,
+         fthg AS home_goals, ftag AS away_goals, home_shots, away_shots,
+         coalesce(bbmx_over, max_over) AS max_over_odds, version
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, division, match_date, home_n, away_n
+                                     ORDER BY version DESC, landed_at DESC, file_id DESC) AS urn
+        FROM fm) WHERE urn = 1)
+"""
+
+UPSERT_RESULTS_STORE_SQL = _UPSERT_CTE + "SELECT * FROM upsert"
+
+STORE_RECONCILE_SQL = _UPSERT_CTE + f""",
+st AS (SELECT upper(nullif({_TRIM.format(c='div')}, '')) AS division,
+              CAST(date_time AS DATE) AS match_date,
+              {_NAME.format(c='home_team')} AS home_team, {_NAME.format(c='away_team')} AS away_team,
+              fthg, ftag FROM football),
+sc AS (SELECT division, match_date, home_team, away_team, count(*) AS copies
+       FROM st GROUP BY division, match_date, home_team, away_team),
+fd AS (SELECT division, match_date, home_team, away_team, home_goals, away_goals FROM (
+         SELECT *, row_number() OVER (PARTITION BY division, match_date, home_team, away_team
+                                      ORDER BY version DESC, season DESC) AS r FROM upsert)
+       WHERE r = 1),
+dif AS (SELECT st.division, st.match_date, st.home_team, st.away_team,
+               bool_or(st.fthg IS DISTINCT FROM fd.home_goals
+                       OR st.ftag IS DISTINCT FROM fd.away_goals) AS differs
+        FROM st JOIN fd ON st.division = fd.division AND st.match_date = fd.match_date
+                       AND st.home_team = fd.home_team AND st.away_team = fd.away_team
+        GROUP BY st.division, st.match_date, st.home_team, st.away_team),
+j AS (SELECT coalesce(sc.division, fd.division) AS division,
+             coalesce(sc.match_date, fd.match_date) AS match_date,
+             coalesce(sc.home_team, fd.home_team) AS home_team,
+             coalesce(sc.away_team, fd.away_team) AS away_team,
+             sc.copies, fd.division IS NOT NULL AS in_feed
+      FROM sc FULL OUTER JOIN fd ON sc.division = fd.division AND sc.match_date = fd.match_date
+                                 AND sc.home_team = fd.home_team AND sc.away_team = fd.away_team)
+SELECT j.division, j.match_date, j.home_team, j.away_team,
+       CASE WHEN j.copies IS NULL THEN 'feed_only' WHEN NOT j.in_feed THEN 'store_only'
+            WHEN dif.differs THEN 'score_differs' ELSE 'same' END AS status,
+       CAST(coalesce(j.copies, 0) AS BIGINT) AS store_copies
+FROM j LEFT JOIN dif ON j.in_feed AND dif.division = j.division AND dif.match_date = j.match_date
+                    AND dif.home_team = j.home_team AND dif.away_team = j.away_team
+"""
+
+STANDINGS_SORTED_SQL = "WITH " + _league_cte(0) + """
+SELECT season, division, team, points, goal_diff, final_position,
+       row_number() OVER (ORDER BY season ASC NULLS LAST, tier DESC NULLS LAST,
+                          division ASC NULLS LAST, points DESC NULLS LAST,
+                          goal_diff DESC NULLS LAST, team ASC NULLS LAST) AS display_rank
+FROM league
+"""
+
+GAMES_PLAYED_CROSSTAB_SQL = "WITH " + _league_cte(0) + """,
+p AS (SELECT DISTINCT played FROM league),
+s AS (SELECT DISTINCT season FROM league)
+SELECT p.played, s.season, count(l.team) AS teams
+FROM p CROSS JOIN s LEFT JOIN league l ON l.played IS NOT DISTINCT FROM p.played
+                                      AND l.season = s.season
+GROUP BY p.played, s.season
+"""
+
+_CLEAN_COLUMN_NAMES = ["season", "division", "match_date", "home_team", "away_team",
+                       "home_goals", "away_goals", "ht_home_goals", "ht_away_goals", "result",
+                       "home_shots", "away_shots", "max_over_odds", "max_under_odds",
+                       "avg_over_odds", "matchup"]
+_NULL_COUNTS = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in _CLEAN_COLUMN_NAMES)
+
+NULL_PROFILE_SQL = "WITH " + CLEAN_MATCHES_CTE + f""",
+per AS (SELECT season AS s, count(*) AS rows, {_NULL_COUNTS} FROM clean GROUP BY season
+        UNION ALL SELECT 'ALL', count(*), {_NULL_COUNTS} FROM clean)
+""" + " UNION ALL ".join(
+    f"SELECT s AS season, '{c}' AS column_name, rows, n_{c} AS nulls, "
+    f"CAST(n_{c} AS DOUBLE) / rows AS null_share FROM per" for c in _CLEAN_COLUMN_NAMES)
+
+# Every match_lines column but the line's identity.
+_RAW_LINE_COLUMNS = ["div", "date_text", "time_text", "home_team", "away_team", "fthg", "ftag",
+                     "ftr", "hthg", "htag", "htr", "home_shots", "away_shots", "home_target",
+                     "away_target", "referee", "attendance", "odds_home", "odds_draw", "odds_away",
+                     "bb_books", "bbmx_over", "bbav_over", "bbmx_under", "bbav_under", "max_over",
+                     "avg_over", "max_under", "avg_under"]
+
+DROP_SPARSE_COLUMNS_SQL = "WITH " + CLEAN_MATCHES_CTE + """,
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+counts AS (SELECT count(*) AS rows, """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in _RAW_LINE_COLUMNS) + """ FROM kept)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, rows, n_{c} AS nulls, CAST(n_{c} AS DOUBLE) / rows AS share, "
+    f"CAST(n_{c} AS DOUBLE) / rows <= 0.2 AS kept FROM counts" for c in _RAW_LINE_COLUMNS)
+
+# Source header name of each reported match_lines column.
+_INGEST_HEADER_NAMES = {"div": "Div", "date_text": "Date", "home_team": "HomeTeam",
+                        "away_team": "AwayTeam", "fthg": "FTHG", "ftag": "FTAG",
+                        "home_shots": "HS", "away_shots": "AS", "bbmx_over": "BbMx>2.5",
+                        "bbav_over": "BbAv>2.5", "bbmx_under": "BbMx<2.5", "max_over": "Max>2.5",
+                        "avg_over": "Avg>2.5", "max_under": "Max<2.5"}
+
+INGEST_SEASON_FILES_SQL = """
+SELECT l.file_id, l.line_no, f.feed, f.season, f.div AS file_div, f.version, f.landed_at, """ + \
+    ", ".join(f"CASE WHEN f.header IS NULL OR list_contains(f.header, '{n}') THEN l.{c} END AS {c}"
+              for c, n in _INGEST_HEADER_NAMES.items()) + """
+FROM match_lines l LEFT JOIN feed_files f USING (file_id)
+"""
+
+MERGED_RESULTS_CSV_SQL = "WITH " + CLEAN_MATCHES_CTE + """
+SELECT season, division, match_date, home_team, away_team, home_goals, away_goals, max_over_odds
+FROM clean
+"""
+
+EXPORT_TABLES_CSV_SQL = "WITH " + _league_cte(0) + """
+SELECT season, division, team, played, points, final_position, div_change FROM league
+"""
+
+
 STATEMENTS = {
     "latest_file_versions": LATEST_FILE_VERSIONS_SQL,
     "restatement_lag": RESTATEMENT_LAG_SQL,
@@ -539,4 +710,15 @@ STATEMENTS = {
     "h2h_parameter_sweep": H2H_PARAMETER_SWEEP_SQL,
     "kickoff_timestamps": KICKOFF_TIMESTAMPS_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
+    "restated_scores": RESTATED_SCORES_SQL,
+    "upsert_results_store": UPSERT_RESULTS_STORE_SQL,
+    "store_reconcile": STORE_RECONCILE_SQL,
+    "standings_sorted": STANDINGS_SORTED_SQL,
+    "games_played_crosstab": GAMES_PLAYED_CROSSTAB_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
+    "ingest_season_files": INGEST_SEASON_FILES_SQL,
+    "merged_results_csv": MERGED_RESULTS_CSV_SQL,
+    "export_tables_csv": EXPORT_TABLES_CSV_SQL,
 }
