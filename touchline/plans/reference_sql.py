@@ -676,6 +676,139 @@ SELECT season, division, team, played, points, final_position, div_change FROM l
 """
 
 
+# The regression frame: complete rows of the 17 predictors and the label.
+_REGRESSION_FRAME_CTE = _PRE_MATCH_CTE + """,
+rf AS (SELECT * FROM pre WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _REGRESSION_COLUMNS) + ")"
+
+_NUMERIC = [c for c in _REGRESSION_COLUMNS if c not in ("home_div_change", "away_div_change")]
+_NUMERIC_PREDICTORS = [c for c in _NUMERIC if c != "total_goals"]
+
+
+def _pair_corr(a: str, b: str) -> str:
+    if a == b:
+        return "1.0"
+    return (f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 "
+            f"THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END")
+
+
+_CORR_CTE = _REGRESSION_FRAME_CTE + """,
+cm AS (SELECT """ + ", ".join(f"{_pair_corr(a, b)} AS c__{a}__{b}"
+                             for a in _NUMERIC for b in _NUMERIC) + """ FROM rf),
+corr_long AS (""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, c__{a}__{b} AS corr FROM cm"
+    for a in _NUMERIC for b in _NUMERIC) + ")"
+
+CORRELATION_MATRIX_SQL = _CORR_CTE + " SELECT col_a, col_b, corr FROM corr_long"
+
+CORRELATED_FEATURES_SQL = _CORR_CTE + """,
+off AS (SELECT * FROM corr_long
+        WHERE col_a <> col_b AND col_a <> 'total_goals' AND col_b <> 'total_goals'),
+ma AS (SELECT col_a AS column_name, avg(abs(corr)) AS mean_abs FROM off GROUP BY col_a),
+hot AS (SELECT o.col_a, o.col_b, a.mean_abs AS ma_a, b.mean_abs AS ma_b
+        FROM off o JOIN ma a ON a.column_name = o.col_a JOIN ma b ON b.column_name = o.col_b
+        WHERE o.col_a < o.col_b AND abs(o.corr) > 0.7),
+flagged AS (SELECT CASE WHEN ma_a > ma_b THEN col_a WHEN ma_b > ma_a THEN col_b
+                        ELSE greatest(col_a, col_b) END AS column_name FROM hot)
+SELECT f.column_name, ma.mean_abs, count(*) AS pairs
+FROM flagged f JOIN ma USING (column_name) GROUP BY f.column_name, ma.mean_abs
+"""
+
+SUMMARY_STATS_SQL = _REGRESSION_FRAME_CTE + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+    f"avg(CAST({c} AS DOUBLE)) AS mean, quantile_cont({c}, 0.75) AS q3, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM rf" for c in _NUMERIC)
+
+SPLIT_BY_CLASS_SQL = _CLASSIFICATION_CTE + """
+SELECT ga_2_5, count(*) AS rows, (7 * count(*) + 9) // 10 AS train_rows,
+       count(*) - (7 * count(*) + 9) // 10 AS test_rows
+FROM cf GROUP BY ga_2_5
+"""
+
+SPLIT_BY_QUANTILE_SQL = _REGRESSION_FRAME_CTE + """,
+q AS (SELECT unnest(list_distinct(list_value(
+        quantile_cont(total_goals, 0.0), quantile_cont(total_goals, 0.25),
+        quantile_cont(total_goals, 0.5), quantile_cont(total_goals, 0.75),
+        quantile_cont(total_goals, 1.0)))) AS b FROM rf),
+bounds AS (SELECT b AS lower, lead(b) OVER (ORDER BY b) AS upper,
+                  row_number() OVER (ORDER BY b) AS i FROM q),
+bins AS (SELECT * FROM bounds WHERE upper IS NOT NULL),
+counted AS (SELECT bins.lower, bins.upper, count(rf.total_goals) AS rows
+            FROM bins LEFT JOIN rf ON rf.total_goals <= bins.upper
+                                  AND (rf.total_goals > bins.lower
+                                       OR (bins.i = 1 AND rf.total_goals >= bins.lower))
+            GROUP BY bins.lower, bins.upper)
+SELECT CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper, rows,
+       (7 * rows + 9) // 10 AS train_rows, rows - (7 * rows + 9) // 10 AS test_rows
+FROM counted
+"""
+
+REPEATED_FOLDS_SQL = _CLASSIFICATION_CTE + """,
+tr AS (SELECT ga_2_5, (7 * count(*) + 9) // 10 AS rows FROM cf GROUP BY ga_2_5)
+SELECT CAST(r.i AS INT) AS repeat, ga_2_5, rows, rows // 10 AS min_fold_rows,
+       (rows + 9) // 10 AS max_fold_rows, 10 AS folds
+FROM tr, range(1, 4) r(i)
+"""
+
+
+def _contrast_sql(c: str) -> str:
+    return (f"CASE {c} WHEN 'Up' THEN -1 / sqrt(2) WHEN 'None' THEN 0.0 WHEN 'Down' THEN 1 / sqrt(2) END"
+            f" AS {c}_lin, CASE {c} WHEN 'Up' THEN 1 / sqrt(6) WHEN 'None' THEN -2 / sqrt(6) "
+            f"WHEN 'Down' THEN 1 / sqrt(6) END AS {c}_quad")
+
+
+_ENCODED_CTE = _REGRESSION_FRAME_CTE + """,
+enc AS (SELECT *, """ + _contrast_sql("home_div_change") + ", " + _contrast_sql("away_div_change") \
+    + " FROM rf)"
+
+ORDERED_FACTOR_ENCODING_SQL = _ENCODED_CTE + """
+SELECT season, division, match_date, home_team, away_team, home_div_change_lin,
+       home_div_change_quad, away_div_change_lin, away_div_change_quad FROM enc
+"""
+
+_STANDARDIZED = _NUMERIC_PREDICTORS + ["home_div_change_lin", "home_div_change_quad",
+                                       "away_div_change_lin", "away_div_change_quad"]
+
+STANDARDIZE_FEATURES_SQL = _ENCODED_CTE + ", " + ", ".join(
+    f"""st_{c} AS (SELECT avg(CAST({c} AS DOUBLE)) AS m, stddev_samp(CAST({c} AS DOUBLE)) AS sd
+                  FROM enc)""" for c in _STANDARDIZED) + " " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, any_value(s.m) AS mean, any_value(s.sd) AS sd,
+       CASE WHEN any_value(s.sd) > 0 THEN avg((enc.{c} - s.m) / s.sd) END AS z_mean,
+       CASE WHEN any_value(s.sd) > 0 THEN stddev_samp((enc.{c} - s.m) / s.sd) END AS z_sd
+FROM enc, st_{c} s""" for c in _STANDARDIZED)
+
+MARKET_CLASSIFICATION_METRICS_SQL = "WITH " + CLEAN_MATCHES_CTE + """,
+p AS (SELECT season, CAST(round_even(CAST(1 AS DECIMAL(20,6)) /
+                     nullif(CAST(avg_over_odds AS DECIMAL(20,6)), 0), 2) AS DOUBLE) AS implied_prob,
+             home_goals + away_goals > 2.5 AS pos
+      FROM clean WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL),
+v AS (SELECT season AS grp, implied_prob, pos FROM p WHERE implied_prob IS NOT NULL
+      UNION ALL SELECT 'ALL', implied_prob, pos FROM p WHERE implied_prob IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY grp ORDER BY implied_prob)
+               + (count(*) OVER (PARTITION BY grp, implied_prob) - 1) / 2.0 AS avg_rank FROM v)
+SELECT grp AS season, count(*) AS rows,
+       CASE WHEN count(*) FILTER (WHERE pos) > 0 AND count(*) FILTER (WHERE NOT pos) > 0 THEN
+         (sum(avg_rank) FILTER (WHERE pos)
+          - count(*) FILTER (WHERE pos) * (count(*) FILTER (WHERE pos) + 1) / 2.0)
+         / (count(*) FILTER (WHERE pos) * count(*) FILTER (WHERE NOT pos)) END AS auc,
+       avg(CASE WHEN implied_prob > 0.5 THEN 1.0 ELSE 0.0 END) FILTER (WHERE pos) AS sensitivity,
+       avg(CASE WHEN implied_prob <= 0.5 THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT pos) AS specificity
+FROM r GROUP BY grp
+"""
+
+_PREDICTORS = [c for c in _REGRESSION_COLUMNS if c != "total_goals"]
+
+NEAR_ZERO_VARIANCE_SQL = _REGRESSION_FRAME_CTE + ", " + ", ".join(
+    f"""f_{c} AS (SELECT count(*) AS n, row_number() OVER (ORDER BY count(*) DESC) AS k
+               FROM rf GROUP BY {c})""" for c in _PREDICTORS) + " " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       CAST(max(n) FILTER (WHERE k = 1) AS DOUBLE) / max(n) FILTER (WHERE k = 2) AS freq_ratio,
+       100.0 * count(*) / sum(n) AS unique_pct, count(*) = 1 AS zero_var,
+       count(*) = 1 OR (CAST(max(n) FILTER (WHERE k = 1) AS DOUBLE) / max(n) FILTER (WHERE k = 2) > 19
+                        AND 100.0 * count(*) / sum(n) <= 10) AS nzv
+FROM f_{c}""" for c in _PREDICTORS)
+
+
 STATEMENTS = {
     "latest_file_versions": LATEST_FILE_VERSIONS_SQL,
     "restatement_lag": RESTATEMENT_LAG_SQL,
@@ -721,4 +854,14 @@ STATEMENTS = {
     "ingest_season_files": INGEST_SEASON_FILES_SQL,
     "merged_results_csv": MERGED_RESULTS_CSV_SQL,
     "export_tables_csv": EXPORT_TABLES_CSV_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "correlated_features": CORRELATED_FEATURES_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+    "split_by_class": SPLIT_BY_CLASS_SQL,
+    "split_by_quantile": SPLIT_BY_QUANTILE_SQL,
+    "repeated_folds": REPEATED_FOLDS_SQL,
+    "ordered_factor_encoding": ORDERED_FACTOR_ENCODING_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "market_classification_metrics": MARKET_CLASSIFICATION_METRICS_SQL,
+    "near_zero_variance": NEAR_ZERO_VARIANCE_SQL,
 }
