@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.plans import (backtest, cleaning, features, modeling, reports, screening,
                              standings, store)
 from touchline.session import run_folder
+from touchline.session import stored as store_table
 from touchline.sources import feeds, files
 from touchline.sources.tables import FeedTables
 
@@ -22,13 +23,13 @@ def _clean(spark: SparkSession, root: str, stored: bool = True) -> DataFrame:
     """Clean matches of the feed under ``root``.
 
     Jobs that read the clean table more than once (aggregates, windows and
-    the scalar earliest season) get it stored once as a checkpoint in the
+    the scalar earliest season) get it stored once as a Parquet table in the
     shared checkpoint folder, so the parse and de-duplication run once and
     later plans start from the stored table.
     """
     t = FeedTables(spark, root)
     clean = cleaning.clean_matches(t.lines, t.files)
-    return clean.checkpoint() if stored else clean
+    return store_table(clean, "clean_matches") if stored else clean
 
 
 def _league(spark: SparkSession, root: str, away_loss_points: int = 0) -> DataFrame:
@@ -414,13 +415,20 @@ def market_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ---- screening and models -----------------------------------------------
 
 def _regression_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The regression frame, stored once: screening and model jobs read it
+    several times, and the stored copy cuts the window and join lineage."""
     m = _clean(spark, root)
-    return features.regression_frame(m, standings.league_table(m, FeedTables(spark, root).divisions))
+    t = FeedTables(spark, root)
+    return store_table(features.regression_frame(m, standings.league_table(m, t.divisions)),
+                       "regression_frame")
 
 
 def _classification_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The classification frame, stored once like the regression frame."""
     m = _clean(spark, root)
-    return features.classification_frame(m, standings.league_table(m, FeedTables(spark, root).divisions))
+    t = FeedTables(spark, root)
+    return store_table(features.classification_frame(m, standings.league_table(m, t.divisions)),
+                       "classification_frame")
 
 
 def ordered_factor_encoding(spark: SparkSession, root: str) -> DataFrame:

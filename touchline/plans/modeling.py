@@ -27,6 +27,7 @@ from touchline.operators.profiling import binary_auc, exact_quantiles
 from touchline.operators.sampling import quantile_bins, repeated_folds, stratified_split
 from touchline.operators.term_models import Term, TermModel, linear_terms
 from touchline.plans.cleaning import MATCH_KEY
+from touchline.session import stored
 
 NUMERIC_PREDICTORS = [
     "home_prev_position", "away_prev_position", "hs_l1", "hsa_l1", "as_l1", "asa_l1",
@@ -153,7 +154,7 @@ def split_by_class(frame: DataFrame, p: float = TRAIN_SHARE, seed: int = SEED) -
 def fold_report(frame: DataFrame, k: int = FOLDS, repeats: int = REPEATS,
                 seed: int = SEED) -> DataFrame:
     """Per repeat and class: rows and the smallest and largest fold sizes."""
-    train = split_classification_frame(frame.checkpoint(), seed=seed).where("is_train").checkpoint()
+    train = stored(split_classification_frame(stored(frame, "frame"), seed=seed).where("is_train"), "train")
     folded = repeated_folds(train, "ga_2_5", MATCH_KEY, k, repeats, seed)
     long = folded.select("ga_2_5", F.explode(F.array(*[
         F.struct(F.lit(r).alias("repeat"), F.col(f"fold_{r}").alias("fold"))
@@ -185,15 +186,15 @@ class RegressionData:
 def regression_data(frame: DataFrame, seed: int = SEED) -> RegressionData:
     """Encode, split and fold the regression frame and sum its fold Grams.
 
-    The frame and the folded training rows are checkpointed to the shared
+    The frame and the folded training rows are stored in the shared
     checkpoint folder: tuning reads them many times, and the stored copy
     keeps each plan short and survives lost executors.
     """
-    enc = encode(frame).checkpoint()
+    enc = stored(encode(frame), "encoded")
     split, _ = split_regression_frame(enc, seed=seed)
-    split = split.checkpoint()
-    train = repeated_folds(split.where("is_train"), "bin", MATCH_KEY, FOLDS, REPEATS,
-                           seed).checkpoint()
+    split = stored(split, "split")
+    train = stored(repeated_folds(split.where("is_train"), "bin", MATCH_KEY, FOLDS, REPEATS,
+                                  seed), "folds")
     grams = fold_grams(train, REGRESSION_FEATURES, "total_goals", FOLD_COLS, FOLDS)
     return RegressionData(split, train, split.where(~F.col("is_train")), grams,
                           grams[0].sum(axis=0))
@@ -395,10 +396,10 @@ def classifier_pipeline(rate: float, depth: int, min_child: int, rounds: int, se
 
 def classifier_input(frame: DataFrame) -> DataFrame:
     """Encoded classifier rows with ``is_train`` and a 0/1 ``label``, stored
-    (checkpointed) so that training and scoring read the same split."""
-    enc = encode(frame).checkpoint()
-    return (split_classification_frame(enc)
-            .withColumn("label", (F.col("ga_2_5") == "Y").cast("double"))).checkpoint()
+    so that training and scoring read the same split."""
+    enc = stored(encode(frame), "encoded")
+    return stored(split_classification_frame(enc)
+                  .withColumn("label", (F.col("ga_2_5") == "Y").cast("double")), "classifier_rows")
 
 
 def probability_of_over(scored: DataFrame) -> F.Column:
@@ -458,7 +459,7 @@ def tune_classifier(spark: SparkSession, frame: DataFrame, grid=CLASSIFIER_GRID,
     """
     from concurrent.futures import ThreadPoolExecutor
     data = classifier_input(frame)
-    train = repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, k, repeats).checkpoint()
+    train = stored(repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, k, repeats), "folds")
 
     def run(cand):
         rate, depth, child = cand

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: adaptive execution re-plans joins and
 # coalesces partitions at runtime, and skewed joins are split.
@@ -71,3 +71,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{ensure_checkpoint_dir(spark)}/touchline/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared
+    checkpoint folder and return the stored table.
+
+    Later plans start from the stored files: lineage is cut, a lost executor
+    re-reads files instead of recomputing the inputs, and reads stay
+    columnar with pruning and pushed-down filters.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"stored/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
