@@ -25,6 +25,8 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # Encoded words that a Python worker keeps; it starts anew beyond.
 _KEPT_WORDS = 700_000
 _UNSAFE = -1
+_ID_BITS = 24
+_ID_MASK = (1 << _ID_BITS) - 1
 
 
 def _byte_letters() -> dict[str, int]:
@@ -49,40 +51,50 @@ class BytePairs(dict):
         self._bytes |= {i: text.encode() for text, i in self._special.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._single = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
-        self._ranks: dict[tuple[int, int], tuple[int, int]] = {}
+        # For each pair of neighbours, the rank of their merge and the id it makes.
+        self._ranks: dict[int, int] = {}
         for rank, pair in enumerate(file["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._ranks.setdefault((ids[left], ids[right]), (rank, ids[left + right]))
+            self._ranks.setdefault(ids[left] << _ID_BITS | ids[right], rank << _ID_BITS | ids[left + right])
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
         symbols = [self._single[b] for b in piece]
         count, ranks = len(symbols), self._ranks
-        queue = [(*found, i) for i in range(count - 1) if (found := ranks.get((symbols[i], symbols[i + 1])))]
+        if count == 1:
+            return symbols
+        # An entry of the queue is its merge times the number of symbols, plus its place.
+        queue = [merge * count + i for i in range(count - 1)
+                 if (merge := ranks.get(symbols[i] << _ID_BITS | symbols[i + 1])) is not None]
         heapq.heapify(queue)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         while queue:
-            _, merged, i = heapq.heappop(queue)
+            merge, i = divmod(heapq.heappop(queue), count)
             j = after[i]
-            if symbols[i] < 0 or j >= count or ranks.get((symbols[i], symbols[j]), (0, -1))[1] != merged:
+            if symbols[i] < 0 or j == count or ranks.get(symbols[i] << _ID_BITS | symbols[j]) != merge:
                 continue
-            symbols[i], symbols[j] = merged, -1
+            merged = symbols[i] = merge & _ID_MASK
+            symbols[j] = -1
             after[i] = k = after[j]
             if k < count:
                 before[k] = i
-                if found := ranks.get((merged, symbols[k])):
-                    heapq.heappush(queue, (*found, i))
+                if (merge := ranks.get(merged << _ID_BITS | symbols[k])) is not None:
+                    heapq.heappush(queue, merge * count + i)
             h = before[i]
-            if h >= 0 and (found := ranks.get((symbols[h], merged))):
-                heapq.heappush(queue, (*found, h))
+            if h >= 0 and (merge := ranks.get(symbols[h] << _ID_BITS | merged)) is not None:
+                heapq.heappush(queue, merge * count + h)
         return [s for s in symbols if s >= 0]
 
     def _encode_pieces(self, text: str) -> list[int]:
         return [i for piece in _PIECES.findall(text) for i in self.merge(piece.encode())]
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        # White space after the space could belong to a run that began earlier.
-        ids = (_UNSAFE,) if not word or word[0].isspace() else tuple(self._encode_pieces(" " + word))
+        if not word or word[0].isspace():
+            # This white space could belong to a run that began earlier.
+            return (_UNSAFE,)
+        first, *signs = _PIECES.findall(" " + word)
+        ids = self[first[1:]] if signs else self.merge(first.encode())
+        ids = (*ids, *[i for piece in signs for i in self.merge(piece.encode())])
         if len(self) >= _KEPT_WORDS:
             self.clear()
         if len(word) <= 100:

@@ -24,7 +24,7 @@ WINDOW_WORDS = 24
 WINDOW_STEP = 8
 LEAST_WORDS = 8
 # Of a window with its unknown words, which no passage has.
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.5
 # Share of a window's squared weight that benchmark words must hold.
 LEAST_KNOWN = 0.25
 COPY_SHARE = 0.8
@@ -160,6 +160,9 @@ class _Index:
     words: list[list[int]]
     answers: list[list[int]]
 
+    def __post_init__(self) -> None:
+        self.different = [set(passage) for passage in self.words]
+
     def search(self, batch: WordBatch) -> Iterator[tuple[int, int, float]]:
         """(text number, item, share of the passage found) of confirmed passages."""
         found = self.vocabulary.features(batch.hashes)
@@ -196,7 +199,8 @@ class _Index:
         low = max(batch.bounds[text], start - len(passage))
         high = min(batch.bounds[text + 1], end + len(passage))
         around = batch.hashes[low:high].view(np.int64).tolist()
-        if len(set(passage).intersection(around)) < PARAPHRASE_SHARE * len(set(passage)) - 1:
+        different = self.different[p]
+        if len(different.intersection(around)) < PARAPHRASE_SHARE * len(different) - 1:
             return 0.0
         # Words of the passage that lie far apart are no copy: look at spans of its own length.
         span = len(passage) + len(passage) // 4
