@@ -20,7 +20,8 @@ from touchline.session import stored
 # How often a rule fires on bad and on good texts, to start from. A bad text breaks
 # few rules, but seldom looks ordinary in every respect.
 _SPEAKS_AGAINST, _SPEAKS_FOR = (0.25, 0.01), (0.1, 0.9)
-_FIRST_PRIOR = 0.9
+# Share of good texts assumed; estimated too, a corpus with few bad texts would talk itself out of them.
+GOOD_SHARE = 0.9
 
 
 def _share(part: str, whole: str) -> Column:
@@ -54,29 +55,27 @@ def fit_votes(voted: DataFrame, first_rates: dict[str, tuple[float, float]], rou
     """Probability that a row is good, given which rules voted on it.
 
     ``voted`` has a boolean column per rule. Spark counts the rows by pattern of
-    votes; the estimation runs over those counts, at most 2 ** rules of them. Rows
-    on which no rule votes do not inform the prior.
+    votes; the estimation runs over those counts, at most 2 ** rules of them.
     """
     names = list(first_rates)
     patterns = [([name for name in names if row[name]], row["n"])
                 for row in voted.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).orderBy(*names).collect()]
-    rates, prior = first_rates, _FIRST_PRIOR
+    rates, prior_odds = first_rates, log(GOOD_SHARE / (1 - GOOD_SHARE))
     for _ in range(rounds):
         # One row's weight of the first rates keeps rules usable that few rows inform.
         bad, good = 1.0, 1.0
         fired = {name: list(first_rates[name]) for name in names}
         for voting, count in patterns:
             if voting:
-                odds = log(prior / (1 - prior)) + sum(_log_ratio(rates[name]) for name in voting)
+                odds = prior_odds + sum(_log_ratio(rates[name]) for name in voting)
                 share = 1 / (1 + exp(-odds))
                 bad, good = bad + count * (1 - share), good + count * share
                 for name in voting:
                     fired[name][0] += count * (1 - share)
                     fired[name][1] += count * share
         rates = {name: (fired[name][0] / bad, fired[name][1] / good) for name in names}
-        prior = (good - 1 + _FIRST_PRIOR) / (good + bad - 1)
     odds = reduce(lambda total, name: total + F.when(F.col(name), _log_ratio(rates[name])).otherwise(0.0),
-                  names, F.lit(log(prior / (1 - prior))))
+                  names, F.lit(prior_odds))
     return 1 / (1 + F.exp(-odds))
 
 
