@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline import jobs
 from touchline.plans import modeling, store
 from touchline.sources.tables import FeedTables
+from touchline.streaming import results_stream
 
 
 def _rows(df):
@@ -31,6 +33,48 @@ def test_upsert_is_independent_of_batch_size_and_safe_to_rerun(spark, small_dir)
     assert merged.groupBy("file_id").count().where("count > 1").count() == 0
 
 
+def leave_unfinished(folder: str) -> None:
+    """What a write that was stopped leaves: a folder without a success marker."""
+    os.makedirs(f"{folder}/_temporary/0")
+
+
+def test_upsert_goes_on_after_a_stop_at_its_commit_record(spark, small_dir):
+    t = FeedTables(spark, small_dir)
+    whole = _rows(store.upsert_results_store(spark, t.lines, t.files, tempfile.mkdtemp(prefix="touchline-store-")))
+    stopped = tempfile.mkdtemp(prefix="touchline-store-")
+    leave_unfinished(f"{stopped}/snapshots/n=0")
+    leave_unfinished(f"{stopped}/merged/batch=0")
+    assert _rows(store.upsert_results_store(spark, t.lines, t.files, stopped)) == whole
+
+
+def test_database_load_can_be_stopped_and_repeated(spark):
+    schema = "id string, div string, date_time timestamp, home_team string, away_team string, fthg int, ftag int"
+    row = lambda key: (key, "E0", None, "A", "B", 1, 0)
+    at = F.lit("2020-01-01 15:00:00").cast("timestamp")
+    existing = spark.createDataFrame([row("a"), row("b")], schema).withColumn("date_time", at)
+    rows = spark.createDataFrame([row("b"), row("c"), row("d")], schema).withColumn("date_time", at)
+    out = tempfile.mkdtemp(prefix="touchline-load-")
+    leave_unfinished(f"{out}/table/load=0")
+    for _ in range(2):
+        loaded = store.load_into_store(spark, existing, rows, f"{out}/table", f"{out}/rejected")
+        assert sorted(r["id"] for r in loaded.collect()) == ["a", "b", "c", "d"]
+    assert [r["id"] for r in spark.read.parquet(f"{out}/rejected").collect()] == ["b"]
+    leave_unfinished(f"{out}/table/load=2")
+    more = rows.withColumn("id", F.concat("id", F.lit("2")))
+    loaded = store.load_into_store(spark, existing, more, f"{out}/table", f"{out}/rejected", load=2)
+    assert loaded.count() == loaded.select("id").distinct().count() == 7
+
+
+def test_refreshed_signals_skip_unfinished_and_own_batches(spark):
+    out = tempfile.mkdtemp(prefix="touchline-signals-")
+    for n in (0, 1):
+        spark.range(n, n + 1).write.parquet(f"{out}/n={n}")
+    leave_unfinished(f"{out}/n=2")
+    assert results_stream._latest(spark, out).first()["id"] == 1
+    assert results_stream._latest(spark, out, before=1).first()["id"] == 0
+    assert results_stream._latest(spark, out, before=0) is None
+
+
 def test_every_stored_match_holds_its_latest_version(spark, small_dir):
     t = FeedTables(spark, small_dir)
     stored = store.upsert_results_store(spark, t.lines, t.files,

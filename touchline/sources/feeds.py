@@ -9,10 +9,6 @@ from touchline.sources.tables import HEADER_COLUMNS
 
 FILE_FIELDS = ["feed", "season", "file_div", "version", "landed_at"]
 
-# A header vocabulary larger than this is not a schema any more; header
-# drift then refuses to run rather than ship a huge list to every task.
-MAX_HEADER_NAMES = 10_000
-
 
 def latest_file_versions(files: DataFrame) -> DataFrame:
     """The current file of each (feed, season, div).
@@ -87,20 +83,16 @@ def ingest_season_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """Per file and per column name seen in any header: position and presence.
 
-    The vocabulary of header names is a property of the feed's schema, not
-    of its volume, so it is gathered once (with a size check) and each file's
-    row is expanded against it; no join pairs files with each other.
+    All names form one array in a single row, which every file's row is expanded
+    against; no join pairs files with each other and no name reaches the driver.
     """
-    names = [r[0] for r in files.select(F.explode("header").alias("n")).distinct()
-             .limit(MAX_HEADER_NAMES + 1).collect()]
-    if len(names) > MAX_HEADER_NAMES:
-        raise ValueError(f"more than {MAX_HEADER_NAMES} distinct header names")
-    names.sort()
-    vocab = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    names = (files.select(F.explode("header").alias("name")).distinct()
+             .agg(F.sort_array(F.collect_list("name")).alias("__names")))
+    vocab = F.col("__names")
     per_name = F.transform(vocab, lambda n: F.struct(
         n.alias("column_name"),
         F.nullif(F.array_position("header", n), F.lit(0)).cast("int").alias("position")))
-    return (files.select("file_id", "season", "div", F.explode(per_name).alias("h"))
+    return (files.crossJoin(names).select("file_id", "season", "div", F.explode(per_name).alias("h"))
             .select("file_id", "season", "div", "h.column_name", "h.position",
                     F.col("h.position").isNotNull().alias("present")))
 

@@ -34,6 +34,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def completed_parts(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Numbers n of the sub-folders ``<key>=n`` that were written to the end, in order.
+
+    A folder without Spark's success marker is what a stopped write left behind.
+    """
+    return sorted(int(name.split("=", 1)[1]) for name in list_dirs(spark, path)
+                  if name.startswith(f"{key}=") and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """CSV with a header line, nulls written as ``NA``, replacing earlier output."""
     w = df.write.mode("overwrite").option("header", True).option("nullValue", NA)
