@@ -32,7 +32,7 @@ def _norm(v):
 
 def sql_rows(data_dir: str, sql: str, columns: list[str]) -> Counter:
     con = duckdb.connect()
-    for t in ("match_lines", "feed_files", "football", "divisions"):
+    for t in ("match_lines", "feed_files", "football", "market_odds", "divisions"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     df = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
     return Counter(tuple(_norm(v) for v in r) for r in df)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import (backtest, cleaning, features, modeling, reports, screening,
+from touchline.plans import (backtest, cleaning, features, modeling, prices, reports, screening,
                              standings, store)
 from touchline.session import run_folder
 from touchline.session import stored as store_table
@@ -49,6 +49,12 @@ def header_drift(spark: SparkSession, root: str) -> DataFrame:
     return feeds.header_drift(FeedTables(spark, root).files)
 
 
+def season_file_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the files of every expected season and division have landed."""
+    t = FeedTables(spark, root)
+    return feeds.season_file_coverage(t.divisions, t.files, t.lines)
+
+
 def restatement_lag(spark: SparkSession, root: str) -> DataFrame:
     """Days between the first version of a season file and each restatement."""
     return feeds.restatement_lag(FeedTables(spark, root).files)
@@ -127,6 +133,11 @@ def standings_sorted(spark: SparkSession, root: str) -> DataFrame:
     return standings.standings_sorted(_league(spark, root), t.divisions)
 
 
+def season_form_table(spark: SparkSession, root: str) -> DataFrame:
+    """Form, points and table position of every club after each of its rounds."""
+    return standings.season_form(_clean(spark, root, stored=False))
+
+
 def games_played_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Teams by games played and season, zeros included."""
     return standings.games_played_crosstab(_league(spark, root))
@@ -159,6 +170,21 @@ def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return features.implied_probabilities(_clean(spark, root, stored=False))
 
 
+def _priced(spark: SparkSession, root: str) -> DataFrame:
+    t = FeedTables(spark, root)
+    return cleaning.priced_matches(t.lines, t.files)
+
+
+def odds_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of one bookmaker's result odds from the market average per match."""
+    return prices.odds_drift(_priced(spark, root), FeedTables(spark, root).market_odds)
+
+
+def market_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often bets win, and what they return, per bet type and price level."""
+    return prices.market_calibration(_priced(spark, root))
+
+
 def drop_first_season(spark: SparkSession, root: str) -> DataFrame:
     """Clean matches of every season but the earliest."""
     return features.drop_first_season(_clean(spark, root)).select(*cleaning.MATCH_KEY)

@@ -27,6 +27,9 @@ from touchline.sources.feeds import all_file_lines, current_file_lines
 MATCH_KEY = ["season", "division", "match_date", "home_team", "away_team"]
 EXCLUDED_SEASONS = ("1920",)
 
+# One bookmaker's prices on the result, and market averages on 2.5 total goals.
+PRICE_COLUMNS = ["odds_home", "odds_draw", "odds_away", "bbav_over", "bbav_under"]
+
 CLEAN_COLUMNS = MATCH_KEY + [
     "home_goals", "away_goals", "ht_home_goals", "ht_away_goals", "result",
     "home_shots", "away_shots", "max_over_odds", "max_under_odds", "avg_over_odds",
@@ -71,6 +74,7 @@ def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
         F.coalesce("bbmx_over", "max_over").alias("max_over_odds"),
         F.coalesce("bbmx_under", "max_under").alias("max_under_odds"),
         F.coalesce("bbav_over", "avg_over").alias("avg_over_odds"),
+        *PRICE_COLUMNS,
         # raw columns some checks report on
         F.col("div"), F.col("home_team").alias("raw_home_team"),
         F.col("away_team").alias("raw_away_team"))
@@ -94,6 +98,12 @@ def _clean_select(keyed: DataFrame) -> DataFrame:
         matchup_key("home_team", "away_team").alias("matchup"))
 
 
+def _kept_lines(lines: DataFrame, files: DataFrame, exclude_seasons: Sequence[str]) -> DataFrame:
+    files = files.where(~F.col("season").isin(*exclude_seasons)) if exclude_seasons else files
+    keyed = keyed_lines(current_file_lines(lines, files))
+    return keyed.where(F.col("reason").isNull() & (F.col("rn") == 1))
+
+
 def clean_matches(lines: DataFrame, files: DataFrame,
                   exclude_seasons: Sequence[str] = EXCLUDED_SEASONS) -> DataFrame:
     """One typed row per match from the current file of each season and division.
@@ -103,10 +113,15 @@ def clean_matches(lines: DataFrame, files: DataFrame,
     to the later one. Of repeated lines the one with the smallest line
     number is kept. Goals, shots and odds stay null when missing.
     """
-    files = files.where(~F.col("season").isin(*exclude_seasons)) if exclude_seasons else files
-    tagged = current_file_lines(lines, files)
-    keyed = keyed_lines(tagged)
-    return _clean_select(keyed.where(F.col("reason").isNull() & (F.col("rn") == 1)))
+    return _clean_select(_kept_lines(lines, files, exclude_seasons))
+
+
+def priced_matches(lines: DataFrame, files: DataFrame,
+                   exclude_seasons: Sequence[str] = EXCLUDED_SEASONS) -> DataFrame:
+    """The matches of ``clean_matches`` with their goals and, from the line kept
+    for each, the prices as the file gives them."""
+    return _kept_lines(lines, files, exclude_seasons).select(
+        *MATCH_KEY, "home_goals", "away_goals", *PRICE_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

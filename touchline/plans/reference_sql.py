@@ -1,11 +1,13 @@
 """SQL statements that state, independently of the Spark plans, what some
 queries return. They run on any SQL engine with DuckDB's dialect over the
-tables ``match_lines``, ``feed_files``, ``football`` and ``divisions``;
+tables ``match_lines``, ``feed_files``, ``football``, ``market_odds`` and ``divisions``;
 the tests compare each query's result with its statement.
 """
 
 from __future__ import annotations
 
+from touchline.plans.prices import MARKET_CALIBRATION_SQL, ODDS_DRIFT_SQL
+
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 _NAME = r"upper(regexp_replace(nullif(" + _TRIM + r", ''), '\s+', ' ', 'g'))"
 _DATE_RE = r"'^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$'"
@@ -219,6 +221,47 @@ SELECT season, division, match_date, home_team, away_team FROM clean
 WHERE season <> (SELECT min(season) FROM clean)
 """
 
+SEASON_FORM_TABLE_SQL = "WITH " + CLEAN_MATCHES_CTE + """,
+sides AS (
+  SELECT *, home_team AS team, home_goals AS gf, away_goals AS ga FROM clean
+  UNION ALL SELECT *, away_team, away_goals, home_goals FROM clean),
+scored AS (
+  SELECT *, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 WHEN gf < ga THEN 0 END AS pts,
+         row_number() OVER (PARTITION BY season, division, team
+                            ORDER BY match_date, home_team, away_team) AS round
+  FROM sides),
+totals AS (
+  SELECT s.season, s.division, s.team, CAST(s.round AS INT) AS round, s.match_date,
+         CAST(count(*) FILTER (WHERE e.round > s.round - 6) AS INT) AS form_matches,
+         CASE WHEN bool_and(e.pts IS NOT NULL OR e.round <= s.round - 6)
+              THEN sum(e.pts) FILTER (WHERE e.round > s.round - 6) END AS form_points,
+         CASE WHEN bool_and(e.pts IS NOT NULL OR e.round <= s.round - 6)
+              THEN sum(e.gf) FILTER (WHERE e.round > s.round - 6) END AS form_goals_for,
+         CASE WHEN bool_and(e.pts IS NOT NULL OR e.round <= s.round - 6)
+              THEN sum(e.ga) FILTER (WHERE e.round > s.round - 6) END AS form_goals_against,
+         CASE WHEN bool_and(e.pts IS NOT NULL) THEN sum(e.pts) END AS points
+  FROM scored s JOIN scored e
+    ON e.season = s.season AND e.division = s.division AND e.team = s.team AND e.round <= s.round
+  GROUP BY s.season, s.division, s.team, s.round, s.match_date)
+SELECT *, CAST(CASE WHEN points IS NOT NULL THEN rank() OVER (
+         PARTITION BY season, division, round ORDER BY points DESC NULLS LAST) END AS INT) AS position
+FROM totals
+"""
+
+SEASON_FILE_COVERAGE_SQL = """
+WITH expected AS (
+  SELECT format('{:02d}{:02d}', y, y + 1) AS season, div FROM range(10, 20) r(y), divisions),
+held AS (
+  SELECT f.season, f.div, count(DISTINCT (l.file_id, l.line_no)) AS lines
+  FROM (""" + LATEST_FILE_VERSIONS_SQL + r""") f JOIN match_lines l USING (file_id)
+  WHERE regexp_matches(l.home_team, '\S') GROUP BY f.season, f.div)
+SELECT 'Sn' || e.season AS season_label, e.div AS division, count(DISTINCT f.feed) AS feeds,
+       count(f.file_id) AS files, max(f.landed_at) AS last_landed_at,
+       coalesce(any_value(h.lines), 0) AS lines, coalesce(any_value(h.lines), 0) > 0 AS landed
+FROM expected e LEFT JOIN feed_files f USING (season, div) LEFT JOIN held h USING (season, div)
+GROUP BY e.season, e.div
+"""
+
 COUNT_ROWS_AND_PAIRS_SQL = "WITH " + CLEAN_MATCHES_CTE + """,
 sides AS (SELECT season, division, home_team AS team FROM clean
           UNION ALL SELECT season, division, away_team FROM clean),
@@ -864,4 +907,8 @@ STATEMENTS = {
     "standardize_features": STANDARDIZE_FEATURES_SQL,
     "market_classification_metrics": MARKET_CLASSIFICATION_METRICS_SQL,
     "near_zero_variance": NEAR_ZERO_VARIANCE_SQL,
+    "season_form_table": SEASON_FORM_TABLE_SQL,
+    "season_file_coverage": SEASON_FILE_COVERAGE_SQL,
+    "odds_drift": "WITH " + CLEAN_MATCHES_CTE + ODDS_DRIFT_SQL,
+    "market_calibration": "WITH " + CLEAN_MATCHES_CTE + MARKET_CALIBRATION_SQL,
 }

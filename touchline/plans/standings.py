@@ -130,6 +130,41 @@ def division_moves(table_with_history: DataFrame) -> DataFrame:
                     division_move("prev_tier", "tier").alias("move")))
 
 
+def season_form(matches: DataFrame, form_matches: int = 6) -> DataFrame:
+    """Each club's season, round by round: form over its last matches, points so
+    far and table position.
+
+    A club's rounds are its own matches in date order. A match with a missing
+    score counts as a round but makes every total that covers it null. Position
+    compares clubs after the same number of rounds; clubs level on points share it.
+    """
+    def side(team: str, scored: str, conceded: str) -> F.Column:
+        return F.struct(F.col(team).alias("team"), F.col(scored).alias("scored"),
+                        F.col(conceded).alias("conceded"))
+
+    played = matches.select(
+        *GROUP, "match_date", "home_team", "away_team",
+        F.inline(F.array(side("home_team", "home_goals", "away_goals"),
+                         side("away_team", "away_goals", "home_goals"))))
+    by_date = Window.partitionBy(*GROUP, "team").orderBy("match_date", "home_team", "away_team")
+    form = by_date.rowsBetween(1 - form_matches, Window.currentRow)
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = match_points("scored", "conceded")
+
+    def total(value: F.Column, frame) -> F.Column:
+        return F.when(F.count_if(points.isNull()).over(frame) == 0, F.sum(value).over(frame)).cast("bigint")
+
+    rounds = played.select(
+        *GROUP, "team", F.row_number().over(by_date).alias("round"), "match_date",
+        F.count(F.lit(1)).over(form).cast("int").alias("form_matches"),
+        total(points, form).alias("form_points"),
+        total(F.col("scored"), form).alias("form_goals_for"),
+        total(F.col("conceded"), form).alias("form_goals_against"),
+        total(points, so_far).alias("points"))
+    return rank_by_value(rounds, [*GROUP, "round"], "points", "position").select(
+        *rounds.columns, "position")
+
+
 def standings_sorted(table: DataFrame, divisions: DataFrame) -> DataFrame:
     """League tables in display order with a unique 1-based ``display_rank``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import is_blank, season_label
 from touchline.sources.tables import HEADER_COLUMNS
 
 FILE_FIELDS = ["feed", "season", "file_div", "version", "landed_at"]
@@ -108,3 +109,27 @@ def restatement_lag(files: DataFrame) -> DataFrame:
             .select("file_id", "season", "div", "version",
                     F.col("first.landed_at").alias("first_landed"), "landed_at",
                     F.floor(seconds / 86400).cast("int").alias("lag_days")))
+
+
+def season_file_coverage(divisions: DataFrame, files: DataFrame, lines: DataFrame,
+                         first_year: int = 2010, last_year: int = 2019) -> DataFrame:
+    """What has landed for every season and division that should have files.
+
+    ``lines`` counts the match lines of current files (those that name a home
+    team); files without any do not count as landed.
+    """
+    expected = divisions.select(
+        F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"),
+        F.col("div").alias("division")).withColumn("season", season_label("year"))
+    landed = files.groupBy("season", F.col("div").alias("division")).agg(
+        F.count_distinct("feed").alias("feeds"), F.count(F.lit(1)).alias("files"),
+        F.max("landed_at").alias("last_landed_at"))
+    current = latest_file_versions(files).select("file_id", "season", F.col("div").alias("division"))
+    held = (lines.where(~is_blank("home_team")).select("file_id", "line_no").distinct()
+            .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+            .join(current, "file_id").groupBy("season", "division").agg(F.sum("lines").alias("lines")))
+    key = ["season", "division"]
+    return (expected.join(landed, key, "left").join(held, key, "left")
+            .fillna(0, ["feeds", "files", "lines"])
+            .select(F.concat(F.lit("Sn"), "season").alias("season_label"), "division", "feeds", "files",
+                    "last_landed_at", "lines", (F.col("lines") > 0).alias("landed")))

@@ -51,7 +51,7 @@ def table_path(root: str, name: str) -> str:
 
 @dataclass
 class FeedTables:
-    """The four tables of a results feed under one folder."""
+    """The tables of a results feed under one folder."""
 
     spark: SparkSession
     root: str
@@ -78,3 +78,8 @@ class FeedTables:
     def divisions(self) -> DataFrame:
         """Division codes with country and tier (``divisions``)."""
         return self.read("divisions")
+
+    @property
+    def market_odds(self) -> DataFrame:
+        """Market-average result odds, one row per pricing of a match (``market_odds``)."""
+        return self.read("market_odds")
