@@ -9,12 +9,12 @@ left. Entries whose symbols changed meanwhile are stale and are skipped.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pandas as pd
@@ -25,8 +25,6 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # Encoded words that a Python worker keeps; it starts anew beyond.
 _KEPT_WORDS = 700_000
 _UNSAFE = -1
-_ID_BITS = 24
-_ID_MASK = (1 << _ID_BITS) - 1
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,38 +49,45 @@ class BytePairs(dict):
         self._bytes |= {i: text.encode() for text, i in self._special.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._single = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
-        # For each pair of neighbours, the rank of their merge and the id it makes.
-        self._ranks: dict[int, int] = {}
+        self.numerals = {i: str(i) for i in self._bytes}
+        # Per left neighbour, the merge rank of each right one; and the id that each merge makes.
+        no_merge: dict[int, int] = {}
+        self._ranks = [no_merge] * (max(ids.values()) + 1)
+        self._made = []
         for rank, pair in enumerate(file["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._ranks.setdefault(ids[left] << _ID_BITS | ids[right], rank << _ID_BITS | ids[left + right])
+            if self._ranks[ids[left]] is no_merge:
+                self._ranks[ids[left]] = {}
+            self._ranks[ids[left]].setdefault(ids[right], rank)
+            self._made.append(ids[left + right])
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
         symbols = [self._single[b] for b in piece]
-        count, ranks = len(symbols), self._ranks
+        count, ranks, made = len(symbols), self._ranks, self._made
         if count == 1:
             return symbols
-        # An entry of the queue is its merge times the number of symbols, plus its place.
-        queue = [merge * count + i for i in range(count - 1)
-                 if (merge := ranks.get(symbols[i] << _ID_BITS | symbols[i + 1])) is not None]
-        heapq.heapify(queue)
+        # An entry of the queue is its merge rank times the number of symbols, plus its place.
+        queue = [rank * count + i for i, (left, right) in enumerate(pairwise(symbols))
+                 if (rank := ranks[left].get(right)) is not None]
+        heapify(queue)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         while queue:
-            merge, i = divmod(heapq.heappop(queue), count)
-            j = after[i]
-            if symbols[i] < 0 or j == count or ranks.get(symbols[i] << _ID_BITS | symbols[j]) != merge:
+            entry = heappop(queue)
+            i = entry % count
+            j, left = after[i], symbols[i]
+            if left < 0 or j == count or ranks[left].get(symbols[j]) != (rank := entry // count):
                 continue
-            merged = symbols[i] = merge & _ID_MASK
+            merged = symbols[i] = made[rank]
             symbols[j] = -1
             after[i] = k = after[j]
             if k < count:
                 before[k] = i
-                if (merge := ranks.get(merged << _ID_BITS | symbols[k])) is not None:
-                    heapq.heappush(queue, merge * count + i)
+                if (rank := ranks[merged].get(symbols[k])) is not None:
+                    heappush(queue, rank * count + i)
             h = before[i]
-            if h >= 0 and (merge := ranks.get(symbols[h] << _ID_BITS | merged)) is not None:
-                heapq.heappush(queue, merge * count + h)
+            if h >= 0 and (rank := ranks[symbols[h]].get(merged)) is not None:
+                heappush(queue, rank * count + h)
         return [s for s in symbols if s >= 0]
 
     def _encode_pieces(self, text: str) -> list[int]:
@@ -92,7 +97,8 @@ class BytePairs(dict):
         if not word or word[0].isspace():
             # This white space could belong to a run that began earlier.
             return (_UNSAFE,)
-        first, *signs = _PIECES.findall(" " + word)
+        plain = word.isascii() and word.isalpha()
+        first, *signs = [" " + word] if plain else _PIECES.findall(" " + word)
         ids = self[first[1:]] if signs else self.merge(first.encode())
         ids = (*ids, *[i for piece in signs for i in self.merge(piece.encode())])
         if len(self) >= _KEPT_WORDS:
@@ -173,7 +179,7 @@ def round_trip_digests(documents: DataFrame, vocabulary_path: str | None = None)
             rows = []
             for text in frame["text"]:
                 ids = codec.encode(text or "")
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                rows.append((len(ids), hashlib.sha256(",".join(map(codec.numerals.__getitem__, ids)).encode()).hexdigest(),
                              hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
