@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import (backtest, cleaning, features, modeling, prices, reports, screening,
-                             standings, store)
+from touchline.plans import (backtest, cleaning, features, modeling, prices, ratings, reports,
+                             screening, standings, store)
 from touchline.session import run_folder
 from touchline.session import stored as store_table
 from touchline.sources import feeds, files
@@ -185,6 +185,11 @@ def market_calibration(spark: SparkSession, root: str) -> DataFrame:
     return prices.market_calibration(_priced(spark, root))
 
 
+def club_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Both clubs' strength before each match, from all earlier results."""
+    return ratings.club_ratings(_clean(spark, root))
+
+
 def drop_first_season(spark: SparkSession, root: str) -> DataFrame:
     """Clean matches of every season but the earliest."""
     return features.drop_first_season(_clean(spark, root)).select(*cleaning.MATCH_KEY)
@@ -328,6 +333,12 @@ def database_load(spark: SparkSession, root: str) -> DataFrame:
     return store.load_into_store(spark, t.store, rows, f"{out}/football", f"{out}/rejected")
 
 
+def database_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the results database up to date: every match once, with its current score."""
+    t = FeedTables(spark, root)
+    return store.merge_into_database(spark, t.store, t.lines, t.files, run_folder(spark, "database_merge"))
+
+
 def json_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the shaped rows as JSON lines and read them back."""
     rows = _stored_database_rows(spark, root, "json_export")

@@ -627,7 +627,7 @@ sc AS (SELECT division, match_date, home_team, away_team, count(*) AS copies
        FROM st GROUP BY division, match_date, home_team, away_team),
 fd AS (SELECT division, match_date, home_team, away_team, home_goals, away_goals FROM (
          SELECT *, row_number() OVER (PARTITION BY division, match_date, home_team, away_team
-                                      ORDER BY version DESC, season DESC) AS r FROM upsert)
+                                      ORDER BY season DESC) AS r FROM upsert)
        WHERE r = 1),
 dif AS (SELECT st.division, st.match_date, st.home_team, st.away_team,
                bool_or(st.fthg IS DISTINCT FROM fd.home_goals

@@ -73,12 +73,13 @@ def near_zero_variance(frame: DataFrame, cols, freq_cut: float = 19.0,
     long = stack_columns(frame.select(*[F.col(c).cast("string").alias(c) for c in cols]),
                          [], cols, "column_name", "value")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    ranked = counts.withColumn("r", F.row_number().over(w))
-    per = ranked.groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct"),
-        F.max(F.when(F.col("r") == 1, F.col("n"))).alias("top"),
-        F.max(F.when(F.col("r") == 2, F.col("n"))).alias("second"))
+    # How many values occur n times: far fewer rows than values, so a column's fit one task.
+    often = counts.groupBy("column_name", "n").agg(F.count(F.lit(1)).alias("values"))
+    w = Window.partitionBy("column_name").orderBy(F.desc("n"))
+    second = F.when(F.col("values") > 1, F.col("n")).otherwise(F.lead("n").over(w))
+    per = often.withColumn("second", second).groupBy("column_name").agg(
+        F.sum(F.col("n") * F.col("values")).alias("rows"), F.sum("values").alias("distinct"),
+        F.max("n").alias("top"), F.max_by("second", "n").alias("second"))
     ratio = F.try_divide(F.col("top").cast("double"), F.col("second").cast("double"))
     pct = 100.0 * F.col("distinct") / F.col("rows")
     zero = F.col("distinct") == 1
