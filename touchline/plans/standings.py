@@ -169,22 +169,23 @@ def standings_sorted(table: DataFrame, divisions: DataFrame) -> DataFrame:
     """League tables in display order with a unique 1-based ``display_rank``.
 
     Order: season, lowest division first (tier descending), division, points
-    and goal difference descending, team; nulls last. Each (season,
-    division) block gets its offset from a table of block sizes, so the
-    global numbering needs no single-task sort of the whole output.
+    and goal difference descending, team; nulls last. The clubs of a season and
+    division that are level on points form a block. Each block gets its offset
+    from a table of block sizes, so no task sorts more than one block.
     """
     tiers = divisions.select(F.col("div").alias("division"), "tier")
-    t = table.join(tiers, "division", "left")
-    sizes = t.groupBy("season", "tier", "division").agg(F.count(F.lit(1)).alias("__n"))
+    # Points are never negative, so missing ones come last as -1.
+    t = table.join(tiers, "division", "left").withColumn("__level", F.coalesce("points", F.lit(-1)))
+    sizes = t.groupBy("season", "tier", "division", "__level").agg(F.count(F.lit(1)).alias("__n"))
     w_blocks = (Window.orderBy(F.asc_nulls_last("season"), F.desc_nulls_last("tier"),
-                               F.asc_nulls_last("division"))
+                               F.asc_nulls_last("division"), F.desc("__level"))
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("season", "division",
+    offsets = sizes.select("season", "division", "__level",
                            F.coalesce(F.sum("__n").over(w_blocks), F.lit(0)).alias("__offset"))
-    w_in = Window.partitionBy("season", "division").orderBy(
-        F.desc_nulls_last("points"), F.desc_nulls_last("goal_diff"), F.asc_nulls_last("team"))
+    w_in = Window.partitionBy("season", "division", "__level").orderBy(
+        F.desc_nulls_last("goal_diff"), F.asc_nulls_last("team"))
     t = t.withColumn("__pos", F.row_number().over(w_in))
-    return (t.join(offsets, ["season", "division"], "left")
+    return (t.join(offsets, ["season", "division", "__level"], "left")
             .select("season", "division", "team", "points", "goal_diff", "final_position",
                     (F.col("__offset") + F.col("__pos")).cast("bigint").alias("display_rank")))
 
