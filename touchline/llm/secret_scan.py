@@ -1,15 +1,20 @@
 """Secret scans: patterns, and a character network for what patterns miss.
 
 Patterns find assignments to secret-like names, access keys and hexadecimal runs.
-Every other long token with a digit is a candidate; a small convolutional network,
-written in numpy, reads it with the text around it. The network learns from labelled
-findings, and the threshold is the highest one that still recalls the wanted share
+Every other long token with a digit is a candidate; a small convolutional network, written in
+numpy, reads it with the text around it. The network learns from labelled findings or,
+without them, from confirmed secrets whose name is taken away, made-up keys and
+ordinary tokens. The threshold is the highest one that still recalls the wanted share
 of secrets kept apart from training.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +34,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[A-Za-z]{2,}")
+_PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_KEY_LETTERS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+                string.ascii_letters + string.digits + "_-", string.ascii_lowercase + string.digits,
+                string.ascii_uppercase + string.digits)
 
 BEFORE, LENGTH = 16, 64
 FILTERS, WIDTH, SYMBOLS = 24, 5, 40
@@ -52,9 +62,12 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
 
 
-def _window(text: str, start: int) -> str:
-    """The text around a candidate: some characters before it, then as it goes on."""
-    return text[max(start - BEFORE, 0):start].rjust(BEFORE) + text[start:start + LENGTH - BEFORE].ljust(LENGTH - BEFORE)
+def _windows(text: str, start: int, end: int, low: int, high: int) -> list[str]:
+    """A candidate with the text around it, which is read from ``low`` to ``high``
+    only: other candidates nearby say nothing about this one."""
+    after = LENGTH - BEFORE
+    return [text[max(at - BEFORE, low):at].rjust(BEFORE) + text[at:min(at + after, high)].ljust(after)
+            for at in [start]]
 
 
 def _symbol(code: int) -> int:
@@ -141,25 +154,81 @@ def train(windows: list[str], labels: list[int], recall: float = 0.95, rounds: i
     return net
 
 
-def findings(documents: DataFrame) -> DataFrame:
-    """Candidates of all documents as labelled findings: ``window`` and ``label``, which
-    is 1 where a pattern confirms the candidate."""
+def _made_up_key(draw: random.Random) -> str:
+    """A random run of letters and digits, now and then after a short prefix."""
+    letters, length = draw.choice(_KEY_LETTERS), draw.choice([draw.randint(12, 24), draw.randint(20, 64)])
+    key = draw.choices(letters, k=length)
+    # Without digits, a key of small letters only would look like a word.
+    for place in draw.sample(range(length), 2):
+        key[place] = draw.choice(string.digits)
+    key = "".join(key)
+    prefix = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 4)))
+    return draw.choice([key, key, f"{prefix}_{key}", f"{prefix}-{key}", f"{prefix}_{prefix[::-1]}_{key}"])
+
+
+def _ordinary_token(draw: random.Random, words: list[str]) -> str:
+    """Joined words, a name in code, part of an address, a date, a number or an id."""
+    some = draw.choices(words, k=4)
+    day = f"{draw.randint(1950, 2049)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
+    return draw.choice([
+        lambda: draw.choice("-_/").join(some),
+        lambda: "".join(some),
+        lambda: some[0].lower() + "".join(word.capitalize() for word in some[1:]),
+        lambda: f"/{some[0]}/{day.replace('-', '/')}/{some[1]}-{some[2]}".lower(),
+        lambda: f"/{some[0]}/{some[1]}_{draw.randint(1, 99_999)}/{some[2]}={draw.randint(1, 99)}".lower(),
+        lambda: f"{day}T{draw.randint(0, 23):02}",
+        lambda: f"{day}-{some[0]}-{some[1]}",
+        lambda: str(draw.randint(10 ** 11, 10 ** draw.randint(12, 20))),
+        lambda: f"{some[0].upper()}-{day[:4]}-{draw.randint(1, 999_999):06}",
+        lambda: str(uuid.UUID(int=draw.getrandbits(128))),
+        lambda: draw.choice("-=_") * draw.randint(12, 60),
+    ])()
+
+
+def _examples(text: str, each: int) -> Iterator[tuple[str, int]]:
+    """Labelled windows of one text: its confirmed secrets without the names before
+    them, and ``each`` made-up keys, ordinary tokens and long words put into it."""
+    for start, end, kind in pattern_spans(text):
+        value = _ASSIGN.match(text, start)[2] if kind == ASSIGN else text[start:end]
+        # Patterns take long numbers too, which look like any other number.
+        if not value.isdigit():
+            put = text[max(start - BEFORE, 0):start] + value + text[end:end + LENGTH]
+            at = min(start, BEFORE)
+            yield from ((window, 1) for window in _windows(put, at, at + len(value), 0, len(put))[:1])
+    words = _WORD.findall(text[:10_000])
+    if not words:
+        return
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    long = [word for word in words if len(word) >= 12 and _PLAIN.fullmatch(word)]
+    for _ in range(each):
+        for token, label in ((_made_up_key(draw), 1), (_ordinary_token(draw, words), 0),
+                             (draw.choice(long) if long else "".join(draw.choices(words, k=3)).lower(), 0)):
+            before, after = draw.choice(words), draw.choice(words)
+            sign = draw.choice([" ", " ", " ", ' "', ": ", "\n", " ("])
+            put = f"{before}{sign}{token}{draw.choice([' ', ' ', '. ', ', ', chr(10)])}{after}"
+            at = len(before) + len(sign)
+            yield _windows(put, at, at + len(token), 0, len(put))[0], label
+
+
+def findings(documents: DataFrame, training_rows: int = 4_000) -> DataFrame:
+    """Labelled findings to learn from, as ``window`` and ``label`` (1 for secrets).
+
+    Candidates that no pattern confirms are not labelled: they may well be secrets.
+    The fewer documents there are, the more examples each one gives.
+    """
+    each = -(-training_rows // max(documents.count(), 1))
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                spans = pattern_spans(text or "")
-                rows += [(_window(text, start), int(any(a < end and start < b for a, b, _ in spans)))
-                         for start, end in candidates(text or "")]
-            yield pd.DataFrame(rows, columns=["window", "label"])
+            yield pd.DataFrame([row for text in frame["text"] for row in _examples(text or "", each)],
+                               columns=["window", "label"])
 
     return documents.select("text").mapInPandas(label, "window string, label int")
 
 
 def _learn(documents: DataFrame, labelled: DataFrame | None, training_rows: int):
     """Broadcast network, or None where there is nothing to learn from."""
-    found = stored(findings(documents) if labelled is None else labelled, "findings")
+    found = stored(findings(documents, training_rows) if labelled is None else labelled, "findings")
     sample = pd.concat([
         found.where(F.col("label") == value).select("window", "label").distinct()
         .orderBy(F.xxhash64("window"), "window").limit(training_rows).toPandas() for value in (0, 1)])
@@ -173,10 +242,17 @@ def all_spans(text: str, network: CharacterNetwork | None) -> list[Span]:
     spans = pattern_spans(text)
     if network is None:
         return spans
-    others = [(start, end) for start, end in candidates(text) if not any(a < end and start < b for a, b, _ in spans)]
+    tokens = candidates(text)
+    lows, highs = [0, *(end for _, end in tokens)], [*(start for start, _ in tokens[1:]), len(text)]
+    others, windows, firsts = [], [], []
+    for (start, end), low, high in zip(tokens, lows, highs):
+        if not any(a < end and start < b for a, b, _ in spans):
+            others.append((start, end))
+            firsts.append(len(windows))
+            windows += _windows(text, start, end, low, high)
     if not others:
         return spans
-    scores = network.score([_window(text, start) for start, _ in others])
+    scores = np.maximum.reduceat(network.score(windows), firsts)
     learned = [(*span, LEARNED) for span, score in zip(others, scores) if score >= network.threshold]
     return sorted(spans + learned, key=lambda span: span[0])
 
@@ -184,8 +260,8 @@ def all_spans(text: str, network: CharacterNetwork | None) -> list[Span]:
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, training_rows: int = 4_000) -> DataFrame:
     """Find secrets in every whole text.
 
-    ``labelled`` has findings as ``window`` and ``label``; without it, candidates of the
-    documents themselves are labelled by the patterns. At most ``training_rows``
+    ``labelled`` has findings as ``window`` and ``label``; without it, they are
+    derived from the documents themselves (see ``findings``). At most ``training_rows``
     different ones of each label are learned from, picked by hash. Returns per input
     row ``doc_id`` and ``spans``, an array of start, end and kind (in characters, end
     exclusive; patterns first where starts are equal). Null text has no spans.
