@@ -1,7 +1,7 @@
 """Secret scans: patterns, and a character network for what patterns miss.
 
 Patterns find assignments to secret-like names, access keys and hexadecimal runs.
-Every other long token with a digit is a candidate; a small convolutional network, written in
+Every other long token is a candidate; a small convolutional network, written in
 numpy, reads it with the text around it. The network learns from labelled findings or,
 without them, from confirmed secrets whose name is taken away, made-up keys and
 ordinary tokens. The threshold is the highest one that still recalls the wanted share
@@ -32,8 +32,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _NAMES = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 _WORD = re.compile(r"[A-Za-z]{2,}")
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _KEY_LETTERS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
@@ -58,16 +57,17 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long tokens with a digit."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    """Long tokens."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
 def _windows(text: str, start: int, end: int, low: int, high: int) -> list[str]:
     """A candidate with the text around it, which is read from ``low`` to ``high``
-    only: other candidates nearby say nothing about this one."""
-    after = LENGTH - BEFORE
+    only: other candidates nearby say nothing about this one. A long candidate gives
+    several windows, the last of which holds its end and the text after it."""
+    after, step = LENGTH - BEFORE, LENGTH - 2 * BEFORE
     return [text[max(at - BEFORE, low):at].rjust(BEFORE) + text[at:min(at + after, high)].ljust(after)
-            for at in [start]]
+            for at in range(start, max(end - step, start) + step, step)]
 
 
 def _symbol(code: int) -> int:
