@@ -210,21 +210,12 @@ class _Index:
         return share if share >= COPY_SHARE or (share >= PARAPHRASE_SHARE and answered) else 0.0
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold passages of a benchmark.
-
-    Returns ``doc_id``, ``item_id`` and ``share``, the largest share of a passage's
-    words found in order, once per pair. A passage counts from 80 % on, or from
-    55 % if the item's answer (its last sentence) stands nearby too. Items of fewer
-    than 8 words are too common to tell and are skipped. Null texts hold nothing,
-    repeated rows give one result, rows without doc_id are reported under null,
-    other columns are ignored, and empty tables give an empty result. Models and
-    passages are broadcast; their size follows the benchmark, not the corpus.
-    """
+def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_leaks`` per text: ``text_hash`` tells apart texts with equal doc_id or none."""
     spark = documents.sparkSession
     passages = _passages(benchmark)
     rows = passages.toPandas()
-    schema = "doc_id long, item_id long, share double"
+    schema = "doc_id long, text_hash long, item_id long, share double"
     if rows.empty:
         return spark.createDataFrame([], schema)
     words = [np.asarray(w, dtype=np.int64) for w in rows["words"]]
@@ -246,17 +237,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for text, item, share in index.value.search(hash_words(texts[part])):
                     key = part.start + text, item
                     best[key] = max(best.get(key, 0.0), share)
-            yield pd.DataFrame({"doc_id": ids.iloc[[text for text, _ in best]].to_numpy(),
+            rows = [text for text, _ in best]
+            yield pd.DataFrame({"doc_id": ids.iloc[rows].to_numpy(), "text_hash": frame["text_hash"].iloc[rows].to_numpy(),
                                 "item_id": [item for _, item in best], "share": list(best.values())})
 
-    return (documents.select("doc_id", "text").mapInPandas(search, schema)
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(search, schema)
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold passages of a benchmark.
+
+    Returns ``doc_id``, ``item_id`` and ``share``, the largest share of a passage's
+    words found in order, once per pair. A passage counts from 80 % on, or from
+    55 % if the item's answer (its last sentence) stands nearby too. Items of fewer
+    than 8 words are too common to tell and are skipped. Null texts hold nothing,
+    repeated rows give one result, rows without doc_id are reported under null,
+    other columns are ignored, and empty tables give an empty result. Models and
+    passages are broadcast; their size follows the benchmark, not the corpus.
+    """
+    return _leaks(documents, benchmark).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without benchmark passages, all columns kept."""
-    leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """Documents without benchmark passages, all columns kept. Each text is judged by
+    itself: others with the same doc_id, or without one too, stay."""
+    leaks = _leaks(documents, benchmark).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    hashed = documents.withColumn("__text_hash", F.xxhash64("text"))
+    return (hashed.join(leaks, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left_anti")
+            .select(*documents.columns))
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -115,6 +115,21 @@ def fit_rules(values: np.ndarray, labels: np.ndarray, names: list[str], penalty:
     return RuleModel([rules[i] for i in used], [float(weights[i]) for i in used], intercept)
 
 
+def _scores(documents: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
+    """``score_quality`` with ``text_hash``, which tells apart texts with equal doc_id."""
+    names = list(features())
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    table = stored(with_text_statistics(hashed, ("doc_id", "text_hash")).withColumns(features())
+                   .select("doc_id", "text_hash", held_out.alias("held_out"), *names), "statistics")
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
+    sample = (table.where("not held_out").join(known, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "label", *names).limit(training_rows).select(*names, "label").toPandas())
+    model = fit_rules(sample[names].to_numpy(dtype=float), sample["label"].to_numpy(dtype=float), names)
+    return (table.withColumn("score", model.score())
+            .select("doc_id", "text_hash", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
     """Score every document with a model learned from labelled ones.
 
@@ -127,22 +142,17 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
     get equal scores; without labels every score is one half. Other columns are
     ignored and an empty table gives an empty result.
     """
-    names = list(features())
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    table = stored(with_text_statistics(documents).withColumns(features())
-                   .select("doc_id", held_out.alias("held_out"), *names), "statistics")
-    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    sample = (table.where("not held_out").join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "label", *names).limit(training_rows).select(*names, "label").toPandas())
-    model = fit_rules(sample[names].to_numpy(dtype=float), sample["label"].to_numpy(dtype=float), names)
-    return (table.withColumn("score", model.score())
-            .select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")))
+    return _scores(documents, labels, training_rows).drop("text_hash")
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents predicted to be of quality 1, all columns kept; rows without doc_id stay."""
-    rejected = score_quality(documents, labels).where("predicted = 0").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    """Documents predicted to be of quality 1, all columns kept; rows without doc_id
+    stay. Each text is judged by itself: others with the same doc_id stay."""
+    rejected = (_scores(documents, labels).where("predicted = 0")
+                .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct())
+    hashed = documents.withColumn("__text_hash", F.xxhash64("text"))
+    return (hashed.join(rejected, (F.col("doc_id") == F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left_anti")
+            .select(*documents.columns))
 
 
 def scored_documents(spark, folder: str) -> DataFrame:

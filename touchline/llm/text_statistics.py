@@ -22,8 +22,8 @@ def _covered(windows: Column) -> Column:
         lambda place: place.isNotNull()))
 
 
-def with_text_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and counts over each text, one row per input row:
+def with_text_statistics(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` columns and counts over each text, one row per input row:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (characters of
     ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
@@ -34,7 +34,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\n\x0b\f\r")) != "")
     counted = documents.select(
-        "doc_id", F.array_remove(F.split(text, SEPARATORS), "").alias("words"), lines.alias("lines"),
+        *keys, F.array_remove(F.split(text, SEPARATORS), "").alias("words"), lines.alias("lines"),
         (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("!!")).cast("long").alias("n_shouts"),
         F.regexp_count(text, F.lit(r"\p{Lu}{4,}+")).cast("long").alias("n_capital_runs"))
@@ -49,7 +49,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     gaps = F.transform("places", lambda place, i: F.least(
         F.lit(REPEAT_WORDS), F.coalesce(F.get("places", i + 1) - place, F.lit(REPEAT_WORDS))))
     return (counted
-            .select("doc_id", "n_symbols", "n_shouts", "n_capital_runs",
+            .select(*keys, "n_symbols", "n_shouts", "n_capital_runs",
                     count.cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
