@@ -4,11 +4,13 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus. A randomised SVD, whose products with
 the passage matrix run as Spark jobs, gives a latent space. Every window of every
 document is compared with all passages in that space; near ones are confirmed by
-their longest common subsequence of words and, for paraphrases, by the answer.
+their longest common subsequence of words and, for paraphrases, by the answer or,
+where an item has none, by its rare words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,9 @@ LEAST_KNOWN = 0.25
 COPY_SHARE = 0.8
 PARAPHRASE_SHARE = 0.55
 RANK = 64
+# Shorter answers occur anywhere by chance and must follow the question.
+ANSWER_WORDS = 3
+_SENTENCE_END = re.compile(r"""[.!?]+["')\]]*\s+|\n+""")
 
 
 @dataclass
@@ -69,18 +74,19 @@ def _contains(words: list[int], part: list[int]) -> bool:
 
 
 def _passages(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``words`` (hashes) and ``answer`` (hashes of the last sentence)
-    of each passage; a long item gives overlapping ones."""
+    """``item_id``, ``words`` (hashes) and ``answer`` (hashes of the last sentence, none
+    if it is the only one) of each passage; a long item gives overlapping ones."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = [text or "" for text in frame["text"]]
-            items = hash_words(texts)
-            ends = hash_words([text.rstrip(".!? \n").replace("\n", ". ").rpartition(". ")[2] for text in texts])
+            items = hash_words(texts, bare=True)
+            sentences = [[part for part in _SENTENCE_END.split(text) if re.search(r"\w", part)] for text in texts]
+            ends = hash_words([parts[-1] if len(parts) > 1 else "" for parts in sentences], bare=True)
             rows = []
             for i, item in enumerate(frame["item_id"]):
                 words = items.hashes[items.bounds[i]:items.bounds[i + 1]].view(np.int64)
-                answer = ends.hashes[ends.bounds[i]:ends.bounds[i + 1]].view(np.int64)[:-1]
+                answer = ends.hashes[ends.bounds[i]:ends.bounds[i + 1]].view(np.int64)
                 last = max(len(words) - PASSAGE_WORDS, 0)
                 starts = sorted({*range(0, last, PASSAGE_WORDS // 2), last})
                 rows += [(item, words[s:s + PASSAGE_WORDS], answer) for s in starts if len(words) >= LEAST_WORDS]
@@ -99,7 +105,7 @@ def _document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple
         for frame in frames:
             texts = frame["text"].tolist()
             for part in blocks(texts, 300_000):
-                batch = hash_words(texts[part])
+                batch = hash_words(texts[part], bare=True)
                 found = vocabulary.features(batch.hashes)
                 owner = np.repeat(np.arange(len(batch.bounds) - 1), np.diff(batch.bounds))
                 known = found >= 0
@@ -162,6 +168,7 @@ class _Index:
 
     def __post_init__(self) -> None:
         self.different = [set(passage) for passage in self.words]
+        self.weight_of = dict(zip(self.vocabulary.words.view(np.int64).tolist(), self.weights.tolist()))
 
     def search(self, batch: WordBatch) -> Iterator[tuple[int, int, float]]:
         """(text number, item, share of the passage found) of confirmed passages."""
@@ -204,10 +211,26 @@ class _Index:
             return 0.0
         # Words of the passage that lie far apart are no copy: look at spans of its own length.
         span = len(passage) + len(passage) // 4
-        share = max(common_subsequence(passage, around[s:s + span]) / len(passage)
-                    for s in range(0, max(len(around) - span, 0) + 4, 4))
-        answered = len(self.answers[p]) > 2 and _contains(around, self.answers[p])
-        return share if share >= COPY_SHARE or (share >= PARAPHRASE_SHARE and answered) else 0.0
+        share, at = max((common_subsequence(passage, around[s:s + span]) / len(passage), -s)
+                        for s in range(0, max(len(around) - span, 0) + 4, 4))
+        if share >= COPY_SHARE or (share >= PARAPHRASE_SHARE and self._paraphrased(p, around, around[-at:span - at])):
+            return share
+        return 0.0
+
+    def _paraphrased(self, p: int, around: list[int], found: list[int]) -> bool:
+        """Whether more than common words speak for a passage found in part."""
+        passage, answer = self.words[p], self.answers[p]
+        if len(answer) >= ANSWER_WORDS:
+            return _contains(around, answer)
+        if answer:
+            question = passage[:-len(answer)]
+            span = len(question) + len(question) // 4
+            return passage[-len(answer):] == answer and any(
+                around[i:i + len(answer)] == answer
+                and common_subsequence(question, around[max(i - span, 0):i]) >= PARAPHRASE_SHARE * len(question)
+                for i in range(1, len(around) - len(answer) + 1))
+        weight = lambda words: sum(self.weight_of[word] for word in words)
+        return weight(self.different[p].intersection(found)) >= PARAPHRASE_SHARE * weight(self.different[p])
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -234,7 +257,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             texts, ids = frame["text"].tolist(), frame["doc_id"]
             best: dict[tuple[int, int], float] = {}
             for part in blocks(texts, 300_000):
-                for text, item, share in index.value.search(hash_words(texts[part])):
+                for text, item, share in index.value.search(hash_words(texts[part], bare=True)):
                     key = part.start + text, item
                     best[key] = max(best.get(key, 0.0), share)
             rows = [text for text, _ in best]
@@ -247,8 +270,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold passages of a benchmark.
 
     Returns ``doc_id``, ``item_id`` and ``share``, the largest share of a passage's
-    words found in order, once per pair. A passage counts from 80 % on, or from
-    55 % if the item's answer (its last sentence) stands nearby too. Items of fewer
+    words found in order, once per pair. Case and ASCII punctuation around words do not
+    matter. A passage counts from 80 % on, or from 55 % if the item's answer (its last
+    sentence) stands nearby too; an answer of one or two words must follow 55 % of the
+    words before it. An item of one sentence has no answer: it counts from 55 % if the
+    words found hold 55 % of its weight, in which rare words count more. Items of fewer
     than 8 words are too common to tell and are skipped. Null texts hold nothing,
     repeated rows give one result, rows without doc_id are reported under null,
     other columns are ignored, and empty tables give an empty result. Models and

@@ -7,6 +7,7 @@ are cut and hashed on the encoded bytes of all texts of a batch at once.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ _BLOCK_BYTES = 4_000_000
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[list(string.punctuation.encode())] = True
 _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[ord("A"): ord("Z") + 1] = _BYTE_CODE[ord("a"): ord("z") + 1]
 
@@ -57,10 +60,11 @@ def _power_table(base: int, count: int) -> np.ndarray:
     return table[:count]
 
 
-def hash_words(texts: Sequence[str | None], lower: bool = True) -> WordBatch:
+def hash_words(texts: Sequence[str | None], lower: bool = True, bare: bool = False) -> WordBatch:
     """Hash every word of every text; null texts have no words.
 
-    With ``lower`` the letters A to Z count as a to z. Equal words have equal
+    With ``lower`` the letters A to Z count as a to z. With ``bare`` words count
+    without ASCII punctuation at their edges, and not at all if nothing else is left. Equal words have equal
     hashes in every batch and process.
     """
     encoded = [b"" if text is None else text.encode("utf-8", "surrogatepass") for text in texts]
@@ -69,6 +73,16 @@ def hash_words(texts: Sequence[str | None], lower: bool = True) -> WordBatch:
     inside = ~_SEPARATOR[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
+    if bare:
+        solid = inside & ~_PUNCTUATION[data]
+        trimmed = np.flatnonzero(~(solid[starts] & solid[ends - 1]))
+        if len(trimmed):
+            places = np.flatnonzero(solid)
+            first = np.searchsorted(places, starts[trimmed])
+            last = np.searchsorted(places, ends[trimmed])
+            some = last > first
+            starts[trimmed[some]], ends[trimmed[some]] = places[first[some]], places[last[some] - 1] + 1
+            starts, ends = np.delete(starts, trimmed[~some]), np.delete(ends, trimmed[~some])
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     codes = (_LOWER_CODE if lower else _BYTE_CODE)[data]
     np.cumsum(codes * _power_table(_BASE, len(data)), out=sums[1:])
