@@ -26,7 +26,7 @@ WINDOW_WORDS = 24
 WINDOW_STEP = 8
 LEAST_WORDS = 8
 # Of a window with its unknown words, which no passage has.
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.4
 # Share of a window's squared weight that benchmark words must hold.
 LEAST_KNOWN = 0.25
 COPY_SHARE = 0.8
