@@ -19,6 +19,9 @@ _BLOCK_BYTES = 4_000_000
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+# Separators of terms made of ASCII letters, ASCII digits and all other characters beyond ASCII.
+NOT_IN_TERMS = np.zeros(256, dtype=bool)
+NOT_IN_TERMS[[b for b in range(128) if not chr(b).isalnum()]] = True
 _BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(string.punctuation.encode())] = True
@@ -60,17 +63,18 @@ def _power_table(base: int, count: int) -> np.ndarray:
     return table[:count]
 
 
-def hash_words(texts: Sequence[str | None], lower: bool = True, bare: bool = False) -> WordBatch:
+def hash_words(texts: Sequence[str | None], lower: bool = True, bare: bool = False,
+               separator: np.ndarray = _SEPARATOR) -> WordBatch:
     """Hash every word of every text; null texts have no words.
 
     With ``lower`` the letters A to Z count as a to z. With ``bare`` words count
     without ASCII punctuation at their edges, and not at all if nothing else is left. Equal words have equal
-    hashes in every batch and process.
+    hashes in every batch and process. ``separator`` marks the bytes between words.
     """
     encoded = [b"" if text is None else text.encode("utf-8", "surrogatepass") for text in texts]
     data = np.frombuffer(b" ".join(encoded) + b" ", dtype=np.uint8)
     ends_of_texts = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     if bare:
@@ -121,3 +125,15 @@ def shingles(words: WordBatch, width: int) -> WordBatch:
         own = words.hashes[words.bounds[text]: words.bounds[text + 1]]
         hashes[bounds[text]] = (mix(own + _powers(_BASE, len(own))).sum(dtype=np.uint64))
     return WordBatch(mix(hashes), bounds)
+
+
+def windows(words: WordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word's window, the ``length`` words from it on, and whether
+    the text holds that many; each hash takes the same time at any length."""
+    count = len(words.hashes)
+    sums = np.zeros(count + 1, dtype=np.uint64)
+    np.cumsum(words.hashes * _power_table(_BASE, count), out=sums[1:])
+    ends = np.minimum(np.arange(count) + length, count)
+    hashes = mix((sums[ends] - sums[:-1]) * _power_table(_BASE_INVERSE, count))
+    last = np.repeat(words.bounds[1:] - length, np.diff(words.bounds))
+    return hashes, np.arange(count) <= last
