@@ -30,6 +30,8 @@ from touchline.session import stored
 BITS_PER_TERM = 16
 PROBES = 5
 BLOCK_DOCUMENTS = 2048
+BLOCK_BITS = 64_000_000
+PART_CHARACTERS = 8_000_000
 QUERY_BLOCK = 1000
 QUERY_CHARACTERS = 2_000_000
 
@@ -62,13 +64,22 @@ def _counted(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(a) for a in (owners, terms, counts, lengths))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each batch in parts of a bounded length, with what ``_counted`` says of its texts."""
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        for part in blocks(texts, PART_CHARACTERS):
+            yield batch.slice(part.start, part.stop - part.start), *_counted(texts[part])
+
+
 def _alike(entries: np.ndarray) -> Iterator[np.ndarray]:
     """Places of documents that have about as many terms, so that one width suits all."""
     order = np.argsort(entries, kind="stable")
     start = 0
     while start < len(order):
         most = max(int(entries[order[start]] * 1.5), 16)
-        stop = min(int(np.searchsorted(entries[order], most, side="right")), start + BLOCK_DOCUMENTS)
+        room = max(min(BLOCK_DOCUMENTS, BLOCK_BITS // (BITS_PER_TERM * most)), 1)
+        stop = min(int(np.searchsorted(entries[order], most, side="right")), start + room)
         yield order[start:stop]
         start = stop
 
@@ -82,10 +93,7 @@ def index_documents(documents: DataFrame) -> DataFrame:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            owners, terms, counts, lengths = _counted(batch["text"].to_pylist())
+        for batch, owners, terms, counts, lengths in _parts(batches):
             levels = np.frexp(counts)[1]
             entries = np.bincount(owners, levels, minlength=len(lengths)).astype(np.int64)
             entries[lengths == 0] = 0
@@ -207,10 +215,7 @@ def _scored(documents: DataFrame, candidates: DataFrame, queries: Queries) -> Da
     """``query``, ``doc_id`` and exact ``score`` of the candidates, from their whole texts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            owners, terms, counts, lengths = _counted(batch["text"].to_pylist())
+        for batch, owners, terms, counts, lengths in _parts(batches):
             evened = queries.evened(lengths)
             place = np.minimum(np.searchsorted(queries.terms.view(np.uint64), terms), len(queries.terms) - 1)
             mine = queries.terms.view(np.uint64)[place] == terms
