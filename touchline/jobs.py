@@ -283,22 +283,14 @@ def h2h_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
 # ---- files and the results store ----------------------------------------
 
 def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every landed line by column name with its file's fields, write
-    it partitioned by season and file division, and return it read back."""
+    """Merge every landed line by column name with its file's fields, write it
+    partitioned by season and file division, and return all columns read back."""
     t = FeedTables(spark, root)
     merged = feeds.ingest_season_files(t.lines, t.files)
     out = run_folder(spark, "ingest")
     merged.write.mode("overwrite").partitionBy("season", "file_div").parquet(out)
     back = spark.read.schema(merged.schema).option("basePath", out).parquet(out)
-    return back.select(*INGEST_COLUMNS)
-
-
-# Columns the ingest job reports: the file fields and the match columns
-# that every season and division sends under some name.
-INGEST_COLUMNS = ["file_id", "line_no", "feed", "season", "file_div", "version", "landed_at",
-                  "div", "date_text", "home_team", "away_team", "fthg", "ftag", "home_shots",
-                  "away_shots", "bbmx_over", "bbav_over", "bbmx_under", "max_over", "avg_over",
-                  "max_under"]
+    return back.select(*merged.columns)
 
 
 def kickoff_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -530,7 +522,7 @@ def _save(spark: SparkSession, model, name: str) -> str:
 def elastic_net_goals(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit and save the penalized linear model of total goals."""
     data = modeling.regression_data(_regression_frame(spark, root))
-    table, model = modeling.tune_elastic_net(data)
+    table, model = modeling.tuned_goal_model(data, "elastic_net")
     path = _save(spark, model, "elastic_net")
     coefs = [(f, float(b)) for f, b in zip(["intercept"] + model.features, model.beta)]
     spark.createDataFrame(coefs, "feature string, coefficient double") \
@@ -541,7 +533,7 @@ def elastic_net_goals(spark: SparkSession, root: str) -> DataFrame:
 def boosted_goals(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit and save the linear-booster model of total goals."""
     data = modeling.regression_data(_regression_frame(spark, root))
-    table, model = modeling.tune_boosted(data)
+    table, model = modeling.tuned_goal_model(data, "boosted")
     _save(spark, model, "boosted")
     return spark.createDataFrame(
         table, "rate double, rounds int, l2 double, l1 double, cv_rmse double, chosen boolean")
@@ -550,7 +542,7 @@ def boosted_goals(spark: SparkSession, root: str) -> DataFrame:
 def spline_goals(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit and save the adaptive hinge regression of total goals."""
     data = modeling.regression_data(_regression_frame(spark, root))
-    table, model = modeling.tune_splines(data)
+    table, model = modeling.tuned_goal_model(data, "spline")
     path = _save(spark, model, "spline")
     spark.createDataFrame([(str(t), float(b)) for t, b in zip(model.terms, model.beta)],
                           "term string, coefficient double") \
@@ -558,11 +550,18 @@ def spline_goals(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(table, "degree int, max_terms int, cv_rmse double, chosen boolean")
 
 
+def over_goals_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, refit and save the boosted-tree classifier of over 2.5 goals."""
+    _, scores, model = modeling.tuned_classifier(_classification_frame(spark, root))
+    _save(spark, model, "classifier")
+    return spark.createDataFrame(scores, "rate double, depth int, min_child int, cv_auc double, "
+                                         "cv_sensitivity double, cv_specificity double, chosen boolean")
+
+
 def _goal_models(spark: SparkSession, root: str):
+    """The regression rows and the three chosen goal models, tuned once for the same rows."""
     data = modeling.regression_data(_regression_frame(spark, root))
-    models = [modeling.tune_elastic_net(data)[1], modeling.tune_splines(data)[1],
-              modeling.tune_boosted(data)[1]]
-    return data, models
+    return data, [modeling.tuned_goal_model(data, name)[1] for name in ("elastic_net", "spline", "boosted")]
 
 
 def regression_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -599,16 +598,15 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
             raw = modeling.linear_importance(m, sd)
         for f, v in zip(m.features, modeling.scale_importance(raw)):
             rows.append((m.name, f, v, v >= 20.0))
-    _, clf = _value_bet_model(spark, root)
-    for f, v in zip(modeling.CLASSIFIER_FEATURES,
-                    modeling.scale_importance(modeling.gbt_importance(clf))):
+    _, _, classifier = modeling.tuned_classifier(_classification_frame(spark, root))
+    for f, v in zip(classifier.features, modeling.scale_importance(classifier.gain.tolist())):
         rows.append(("classifier", f, v, v >= 10.0))
     return spark.createDataFrame(rows, "model string, feature string, importance double, top boolean")
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save each model, load it back and compare predictions on test rows."""
-    from pyspark.ml import PipelineModel
+    from touchline.operators.boosted_trees import BoostedTrees
     from touchline.operators.term_models import TermModel
     data, models = _goal_models(spark, root)
     out = []
@@ -618,16 +616,10 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         cmp = data.test.select((m.prediction() - back.prediction()).alias("d"))
         r = cmp.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs("d")).alias("mx")).first()
         out.append((m.name, int(r["n"]), float(r["mx"] or 0.0)))
-    cdata, clf = _value_bet_model(spark, root)
-    path = f"{run_folder(spark, 'models')}/classifier"
-    clf.write().overwrite().save(path)
-    back = PipelineModel.load(path)
-    test = cdata.where(~F.col("is_train"))
-    sa, sb = clf.transform(test), back.transform(test)
-    a = sa.select(*cleaning.MATCH_KEY, modeling.probability_of_over(sa).alias("p1"))
-    b = sb.select(*cleaning.MATCH_KEY, modeling.probability_of_over(sb).alias("p2"))
-    r = a.join(b, cleaning.MATCH_KEY).agg(F.count(F.lit(1)).alias("n"),
-                                          F.max(F.abs(F.col("p1") - F.col("p2"))).alias("mx")).first()
+    rows, _, classifier = modeling.tuned_classifier(_classification_frame(spark, root))
+    back = BoostedTrees.load(spark, _save(spark, classifier, "classifier"))
+    both = back.with_probability(classifier.with_probability(rows.where(~F.col("is_train")), "first"), "second")
+    r = both.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("first") - F.col("second"))).alias("mx")).first()
     out.append(("classifier", int(r["n"]), float(r["mx"] or 0.0)))
     return spark.createDataFrame(out, "model string, rows bigint, max_abs_diff double")
 
@@ -641,10 +633,9 @@ def model_report(spark: SparkSession, root: str) -> DataFrame:
         text = ";".join(f"{k}={params[k]}" for k in sorted(params))
         for f, mean in zip(m.features, m.train_means):
             rows.append((m.name, f, text, float(mean)))
-    cdata = modeling.classifier_input(_classification_frame(spark, root)).where("is_train")
-    means = cdata.agg(*[F.avg(c).alias(c) for c in modeling.CLASSIFIER_FEATURES]).first()
-    p = modeling.CLASSIFIER_PARAMS
-    text = ";".join(f"{k}={p[k]}" for k in sorted(p))
+    cdata, _, classifier = modeling.tuned_classifier(_classification_frame(spark, root))
+    means = cdata.where("is_train").agg(*[F.avg(c).alias(c) for c in modeling.CLASSIFIER_FEATURES]).first()
+    text = ";".join(f"{k}={v}" for k, v in sorted(classifier.params.items()))
     for f in modeling.CLASSIFIER_FEATURES:
         rows.append(("classifier", f, text, float(means[f])))
     return spark.createDataFrame(rows, "model string, feature string, params string, train_mean double")

@@ -1,32 +1,37 @@
 """Goal models and the over-2.5 classifier: frames, splits, tuning, scoring.
 
 Regression models of total goals are tuned by 3 repeats of 10-fold
-cross-validation on the training rows. All three are least-squares models,
-so one Spark pass sums per-fold Gram matrices (``fold_grams``) and every
-candidate of every fold is fitted and scored from those small matrices:
-the cost of the search no longer grows with rows times candidates times
-folds. The classifier is a gradient-boosted tree model from Spark MLlib.
+cross-validation on the training rows. The linear and the boosted one follow
+from Gram matrices, which one Spark pass sums per fold (``fold_grams``): every
+candidate of every fold is fitted and scored from those small matrices. The
+spline chooses its terms anew for each fold, one task for each. The over-2.5 classifier is tuned over gradient-boosted trees, one task
+for each candidate and fold; the value-bet back-test trains Spark MLlib's
+trees with fixed settings.
 """
 
 from __future__ import annotations
 
-import itertools
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import (
     DIV_CHANGE_LEVELS, LINEAR_CONTRAST, QUADRATIC_CONTRAST, contrast, implied_probability, yes_no)
+from touchline.operators.boosted_trees import BoostedTrees, binned, cut_points, fit_trees, ranked_auc
 from touchline.operators.gram import fold_grams, split_grams, sse
-from touchline.operators.least_squares import (
-    elastic_net, forward_selection, linear_booster, moments, solve_subset, to_original_scale)
+from touchline.operators.hinges import choose_terms, held_out_errors, pruned, solved
+from touchline.operators.least_squares import elastic_net, linear_booster, moments, to_original_scale
 from touchline.operators.profiling import binary_auc, exact_quantiles
+from touchline.operators.ranking import hash_order
 from touchline.operators.sampling import quantile_bins, repeated_folds, stratified_split
-from touchline.operators.term_models import Term, TermModel, linear_terms
+from touchline.operators.term_models import TermModel, linear_terms
 from touchline.plans.cleaning import MATCH_KEY
+from touchline.plans.fitted import tuned
 from touchline.session import stored
 
 NUMERIC_PREDICTORS = [
@@ -50,15 +55,12 @@ ELASTIC_NET_GRID = [(lam, round(0.1 * k, 1)) for lam in (0.0, 0.5, 1.0) for k in
 BOOSTED_GRID = [(rate, rounds, l2, l1) for rate in (0.01, 0.001, 0.0001) for rounds in (100, 150)
                 for l2 in (1.0, 50.0, 100.0) for l1 in (0.0, 1.0)]
 SPLINE_GRID = [(degree, terms) for degree in (1, 2) for terms in range(2, 21)]
+# Rows that candidates of the spline and the classifier are compared on, and rows that the chosen one learns from.
+SEARCH_ROWS = 20_000
+FIT_ROWS = 500_000
 CLASSIFIER_GRID = [(rate, depth, child) for rate in (0.01, 0.1) for depth in (4, 5, 6)
                    for child in (2, 3, 4)]
 
-# Hinge knots sit at these quantiles of each predictor; products of two
-# hinges are formed among this many leading first-degree terms.
-KNOT_QUANTILES = [0.2, 0.4, 0.6, 0.8]
-PRODUCT_BASE_TERMS = 8
-
-
 # ---- frames, encodings and splits ---------------------------------------
 
 def contrast_columns() -> list:
@@ -172,6 +174,14 @@ def fold_report(frame: DataFrame, k: int = FOLDS, repeats: int = REPEATS,
 
 # ---- regression tuning --------------------------------------------------
 
+def _drawn(train: DataFrame, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them, chosen by a hash of the match."""
+    count = train.count()
+    if count <= most:
+        return train
+    return train.where(F.pmod(hash_order(SEED + 1, MATCH_KEY), F.lit(1_000_000)) < int(1_000_000 * most / count))
+
+
 @dataclass
 class RegressionData:
     """Encoded, split and folded regression rows with their fold Grams."""
@@ -275,77 +285,72 @@ def tune_boosted(data: RegressionData, grid=BOOSTED_GRID):
     return table, model
 
 
-def hinge_library(train: DataFrame, features: list[str]) -> list[Term]:
-    """Linear terms plus hinge pairs at a few quantiles of each predictor."""
-    q = exact_quantiles(train, features, KNOT_QUANTILES).collect()
-    knots: dict[str, set] = {}
-    for row in q:
-        knots.setdefault(row["column_name"], set()).add(float(row["value"]))
-    terms: list[Term] = []
-    for j, c in enumerate(features):
-        terms.append(((j, "x", 0.0),))
-        for t in sorted(knots.get(c, ())):
-            terms.append(((j, "pos", t),))
-            terms.append(((j, "neg", t),))
-    return terms
-
-
-def _path_scores(tr: np.ndarray, va: np.ndarray, max_terms: int) -> list[float]:
-    """Validation RMSE of forward-selection models with 2..max_terms terms."""
-    order, _ = forward_selection(tr, max_terms)
-    out = []
-    for m in range(2, max_terms + 1):
-        cols = order[:m]
-        out.append(_rmse(va, solve_subset(tr, cols)))
-    return out
-
-
-def tune_splines(data: RegressionData, grid=SPLINE_GRID):
-    """Adaptive hinge regression: forward selection of hinge terms (degree 1)
-    and of hinges plus products of two leading hinges (degree 2), tuned over
-    the maximum number of terms; the chosen model is refitted on all
-    training rows and never has more terms than its candidate allows."""
-    features = REGRESSION_FEATURES
-    library1 = hinge_library(data.train, features)
-    max_terms = max(t for _, t in grid)
-    scores: dict[tuple[int, int], float] = {}
-    libraries = {1: library1}
-    # Degree 1 works on the first-degree library.
-    g1 = fold_grams(data.train, features, "total_goals", FOLD_COLS, FOLDS, terms=library1)
-    total1 = g1[0].sum(axis=0)
-    lead, _ = forward_selection(total1, PRODUCT_BASE_TERMS + 1)
-    lead_terms = [library1[c - 1] for c in lead[1:]]
-    products = [a + b for a, b in itertools.combinations(lead_terms, 2)
-                if a[0][0] != b[0][0]]
-    libraries[2] = library1 + products
-    grams = {1: g1}
-    if any(d == 2 for d, _ in grid):
-        grams[2] = fold_grams(data.train, features, "total_goals", FOLD_COLS, FOLDS,
-                              terms=libraries[2])
-    for degree in sorted({d for d, _ in grid}):
-        tr, va = split_grams(grams[degree])
-        paths = np.array([_path_scores(tr[r, f], va[r, f], max_terms)
-                          for r in range(tr.shape[0]) for f in range(tr.shape[1])])
-        for m in range(2, max_terms + 1):
-            scores[(degree, m)] = float(np.mean(paths[:, m - 2]))
-    rows = [(d, t, scores[(d, t)]) for d, t in grid]
-    best = min(rows, key=lambda r: (r[2], r[0], r[1]))
-    degree, terms_cap = best[0], best[1]
-    total = grams[degree][0].sum(axis=0)
-    order, gains = forward_selection(total, terms_cap)
-    beta_full = solve_subset(total, order)
-    library = [()] + libraries[degree]
-    terms = [library[c] for c in order]
-    beta = [float(beta_full[c]) for c in order]
-    importance = [0.0] * len(features)
-    for c, g in zip(order[1:], gains):
-        for j in {f[0] for f in library[c]}:
-            importance[j] += g
-    model = TermModel("spline", features, terms, beta,
-                      {"degree": degree, "max_terms": terms_cap,
-                       "importance": importance}, list(moments(data.total).mean))
-    table = [(d, t, cv, (d, t) == (degree, terms_cap)) for d, t, cv in rows]
-    return table, model
+def tune_splines(data: RegressionData, grid=SPLINE_GRID, search_rows: int = SEARCH_ROWS,
+                 fit_rows: int = FIT_ROWS) -> tuple[list, TermModel]:
+    """Adaptive hinge regression, tuned over the degree and the number of terms.
+
+    Each degree is fitted once for each repeat and fold, on the other folds' rows, in a
+    task of its own; terms and knots are chosen anew each time, and pruning gives the
+    models of all sizes. These fits share a sample of about ``search_rows`` rows. The
+    chosen model takes its terms from about ``fit_rows`` rows and its coefficients from
+    all. It never has more terms than its candidate allows.
+    """
+    spark, width = data.train.sparkSession, len(REGRESSION_FEATURES)
+    columns = [F.col(c).cast("double") for c in [*REGRESSION_FEATURES, "total_goals", *FOLD_COLS]]
+    sample = _drawn(data.train, search_rows).sortWithinPartitions(*MATCH_KEY).select(*columns).toPandas().to_numpy()
+    degrees = sorted({d for d, _ in grid})
+    sizes = sorted({t for _, t in grid})
+
+    def score(frames):
+        for frame in frames:
+            out = []
+            for number in frame["id"]:
+                place, held = divmod(int(number), REPEATS * FOLDS)
+                repeat, fold = divmod(held, FOLDS)
+                test = sample[:, width + 1 + repeat] == fold + 1
+                if test.all() or not test.any():
+                    continue
+                errors = held_out_errors(sample[:, :width], sample[:, width], test, degrees[place], sizes)
+                out += [(degrees[place], size, error) for size, error in zip(sizes, errors)]
+            yield pd.DataFrame(out, columns=["degree", "max_terms", "rmse"])
+
+    fits = len(degrees) * REPEATS * FOLDS
+    scores = {(r["degree"], r["max_terms"]): r["rmse"] for r in
+              spark.range(0, fits, 1, fits).mapInPandas(score, "degree int, max_terms int, rmse double")
+              .groupBy("degree", "max_terms").agg(F.avg("rmse").alias("rmse")).collect()}
+    degree, most = min(grid, key=lambda c: (scores.get(c, math.inf), c))
+
+    def choose(frames):
+        rows = pd.concat(list(frames)).to_numpy()
+        terms = choose_terms(rows[:, :width], rows[:, width], degree, 2 * most)
+        yield pd.DataFrame({"terms": [json.dumps(terms)]})
+
+    text = (_drawn(data.train, fit_rows).repartition(1).sortWithinPartitions(*MATCH_KEY)
+            .select(*columns[:width + 1]).mapInPandas(choose, "terms string").first()["terms"])
+    terms = [tuple((int(j), kind, float(knot)) for j, kind, knot in term) for term in json.loads(text)]
+    total = data.total
+    if len(terms) > 1:
+        total = fold_grams(data.train, REGRESSION_FEATURES, "total_goals", FOLD_COLS, FOLDS, terms=terms[1:])[0].sum(axis=0)
+    else:
+        total = total[np.ix_([0, -1], [0, -1])]
+    sets = pruned(total)
+    kept = sets.get(most, list(range(len(terms))))
+    beta, lost = solved(total, kept)
+    importance = [0.0] * width
+    for column, loss in zip(kept, lost):
+        for j in {factor[0] for factor in terms[column]}:
+            importance[j] += float(loss)
+    model = TermModel("spline", REGRESSION_FEATURES, [terms[c] for c in kept], beta.tolist(),
+                      {"degree": degree, "max_terms": most, "importance": importance}, list(moments(data.total).mean))
+    return [(d, t, scores.get((d, t)), (d, t) == (degree, most)) for d, t in grid], model
+
+
+def tuned_goal_model(data: RegressionData, name: str) -> tuple[list, TermModel]:
+    """The candidates' scores and the chosen model of ``elastic_net``, ``spline`` or
+    ``boosted``; tuned once for the same training rows."""
+    tune, grid = {"elastic_net": (tune_elastic_net, ELASTIC_NET_GRID), "spline": (tune_splines, SPLINE_GRID),
+                  "boosted": (tune_boosted, BOOSTED_GRID)}[name]
+    return tuned(data.train, name, grid, lambda: tune(data), TermModel.from_json)
 
 
 def regression_metrics(scored: DataFrame, label: str = "total_goals",
@@ -443,46 +448,67 @@ def fit_classifier(train: DataFrame, params: dict = CLASSIFIER_PARAMS):
                                params["rounds"]).fit(train)
 
 
-def gbt_importance(model) -> list[float]:
-    return [float(v) for v in model.stages[-1].featureImportances.toArray()]
-
+def tune_classifier(train: DataFrame, grid=CLASSIFIER_GRID, rounds: int = 200, search_rows: int = SEARCH_ROWS,
+                    fit_rows: int = FIT_ROWS) -> tuple[list, BoostedTrees]:
+    """Cross-validated AUC, sensitivity and specificity of every classifier candidate,
+    and the chosen one refitted.
 
-def tune_classifier(spark: SparkSession, frame: DataFrame, grid=CLASSIFIER_GRID,
-                    rounds: int = 200, repeats: int = REPEATS, k: int = FOLDS,
-                    parallelism: int = 4):
-    """Cross-validated AUC, sensitivity and specificity of every classifier
-    candidate over ``repeats`` x ``k`` folds; returns the table and the chosen
-    pipeline refitted on all training rows.
-
-    Each fold fit is a distributed MLlib job; ``parallelism`` fits run at
-    once. With the full grid this is 18 x 30 fits of ``rounds`` trees each.
+    ``train`` holds the classifier's predictors, ``label`` and the fold columns. Each
+    candidate is fitted once for each repeat and fold, on the other folds' rows. All
+    these fits are tasks of one Spark job. They share a sample of about ``search_rows``
+    rows; the chosen candidate learns from about ``fit_rows``. Smaller tables are used
+    whole.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    spark = train.sparkSession
+    columns = [F.col(c).cast("double") for c in [*CLASSIFIER_FEATURES, "label", *FOLD_COLS]]
+    sample = _drawn(train, search_rows).sortWithinPartitions(*MATCH_KEY).select(*columns).toPandas().to_numpy()
+    width = len(CLASSIFIER_FEATURES)
+
+    def score(frames):
+        values, label, folds = sample[:, :width], sample[:, width], sample[:, width + 1:]
+        for frame in frames:
+            out = []
+            for number in frame["id"]:
+                candidate, held = divmod(int(number), REPEATS * FOLDS)
+                repeat, fold = divmod(held, FOLDS)
+                test = folds[:, repeat] == fold + 1
+                if test.all() or not test.any():
+                    continue
+                cuts = cut_points(values[~test])
+                rate, depth, child = grid[candidate]
+                model = fit_trees(binned(values[~test], cuts), label[~test], CLASSIFIER_FEATURES, cuts,
+                                  rate, depth, child, rounds, seed=SEED + held)
+                margins, yes = model.margins(binned(values[test], cuts)), label[test] > 0
+                rates = [float(hit.mean()) if len(hit) else None for hit in (margins[yes] > 0, margins[~yes] <= 0)]
+                auc = ranked_auc(margins, yes)
+                out.append((candidate, None if math.isnan(auc) else auc, *rates))
+            yield pd.DataFrame(out, columns=["candidate", "auc", "sensitivity", "specificity"])
+
+    fits = len(grid) * REPEATS * FOLDS
+    scores = {r["candidate"]: r for r in
+              spark.range(0, fits, 1, max(fits // 4, 1))
+              .mapInPandas(score, "candidate int, auc double, sensitivity double, specificity double")
+              .groupBy("candidate").agg(*[F.avg(c).alias(c) for c in ("auc", "sensitivity", "specificity")]).collect()}
+    best = max(range(len(grid)), key=lambda c: (scores[c]["auc"] or 0.0 if c in scores else 0.0, -c))
+
+    def refit(frames):
+        rows = pd.concat(list(frames)).to_numpy()
+        cuts = cut_points(rows[:, :width])
+        rate, depth, child = grid[best]
+        yield pd.DataFrame({"model": [fit_trees(binned(rows[:, :width], cuts), rows[:, width], CLASSIFIER_FEATURES,
+                                                cuts, rate, depth, child, rounds, seed=SEED).to_json()]})
+
+    text = (_drawn(train, fit_rows).repartition(1).sortWithinPartitions(*MATCH_KEY)
+            .select(*columns[:width + 1]).mapInPandas(refit, "model string").first()["model"])
+    table = [(*candidate, *([scores[c][k] for k in ("auc", "sensitivity", "specificity")] if c in scores else [None] * 3),
+              c == best) for c, candidate in enumerate(grid)]
+    return table, BoostedTrees.from_json(text)
+
+
+def tuned_classifier(frame: DataFrame) -> tuple[DataFrame, list, BoostedTrees]:
+    """The classifier's rows with ``is_train``, the candidates' scores and the chosen
+    classifier; tuned once for the same rows."""
     data = classifier_input(frame)
-    train = stored(repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, k, repeats), "folds")
-
-    def run(cand):
-        rate, depth, child = cand
-        aucs, sens, spec = [], [], []
-        for r in range(1, repeats + 1):
-            for f in range(1, k + 1):
-                fit = classifier_pipeline(rate, depth, child, rounds).fit(
-                    train.where(F.col(f"fold_{r}") != f))
-                held = fit.transform(train.where(F.col(f"fold_{r}") == f))
-                p = probability_of_over(held)
-                s = held.select(F.bround(p, 6).alias("p"), (F.col("label") == 1).alias("pos"))
-                aucs.append(binary_auc(s, "p", "pos").first()["auc"])
-                rates = s.agg(F.avg(F.when(F.col("pos"), (F.col("p") > 0.5).cast("double"))).alias("se"),
-                              F.avg(F.when(~F.col("pos"), (F.col("p") <= 0.5).cast("double"))).alias("sp")).first()
-                sens.append(rates["se"])
-                spec.append(rates["sp"])
-        return (rate, depth, child, float(np.nanmean(aucs)),
-                float(np.nanmean([s for s in sens if s is not None])),
-                float(np.nanmean([s for s in spec if s is not None])))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, grid))
-    best = max(results, key=lambda t: t[3])
-    model = classifier_pipeline(best[0], best[1], best[2], rounds).fit(train)
-    table = [(*r, r is best) for r in results]
-    return table, model
+    train = stored(repeated_folds(data.where("is_train"), "ga_2_5", MATCH_KEY, FOLDS, REPEATS), "folds")
+    scores, model = tuned(train, "classifier", CLASSIFIER_GRID, lambda: tune_classifier(train), BoostedTrees.from_json)
+    return data, scores, model

@@ -696,11 +696,13 @@ counts AS (SELECT count(*) AS rows, """ + ", ".join(
     f"CAST(n_{c} AS DOUBLE) / rows <= 0.2 AS kept FROM counts" for c in _RAW_LINE_COLUMNS)
 
 # Source header name of each reported match_lines column.
-_INGEST_HEADER_NAMES = {"div": "Div", "date_text": "Date", "home_team": "HomeTeam",
-                        "away_team": "AwayTeam", "fthg": "FTHG", "ftag": "FTAG",
-                        "home_shots": "HS", "away_shots": "AS", "bbmx_over": "BbMx>2.5",
-                        "bbav_over": "BbAv>2.5", "bbmx_under": "BbMx<2.5", "max_over": "Max>2.5",
-                        "avg_over": "Avg>2.5", "max_under": "Max<2.5"}
+_INGEST_HEADER_NAMES = {
+    "div": "Div", "date_text": "Date", "time_text": "Time", "home_team": "HomeTeam", "away_team": "AwayTeam",
+    "fthg": "FTHG", "ftag": "FTAG", "ftr": "FTR", "hthg": "HTHG", "htag": "HTAG", "htr": "HTR",
+    "home_shots": "HS", "away_shots": "AS", "home_target": "HST", "away_target": "AST", "referee": "Referee",
+    "attendance": "Attendance", "odds_home": "B365H", "odds_draw": "B365D", "odds_away": "B365A", "bb_books": "Bb1X2",
+    "bbmx_over": "BbMx>2.5", "bbav_over": "BbAv>2.5", "bbmx_under": "BbMx<2.5", "bbav_under": "BbAv<2.5",
+    "max_over": "Max>2.5", "avg_over": "Avg>2.5", "max_under": "Max<2.5", "avg_under": "Avg<2.5"}
 
 INGEST_SEASON_FILES_SQL = """
 SELECT l.file_id, l.line_no, f.feed, f.season, f.div AS file_div, f.version, f.landed_at, """ + \
