@@ -56,7 +56,7 @@ BOOSTED_GRID = [(rate, rounds, l2, l1) for rate in (0.01, 0.001, 0.0001) for rou
                 for l2 in (1.0, 50.0, 100.0) for l1 in (0.0, 1.0)]
 SPLINE_GRID = [(degree, terms) for degree in (1, 2) for terms in range(2, 21)]
 # Rows that candidates of the spline and the classifier are compared on, and rows that the chosen one learns from.
-SEARCH_ROWS = 20_000
+SEARCH_ROWS = 10_000
 FIT_ROWS = 500_000
 CLASSIFIER_GRID = [(rate, depth, child) for rate in (0.01, 0.1) for depth in (4, 5, 6)
                    for child in (2, 3, 4)]
