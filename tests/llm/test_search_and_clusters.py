@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from touchline.llm import centroid_clusters, lexical_search, repeated_passages
+from touchline.llm import centroid_clusters, language_id, lexical_search, repeated_passages
 
 SCHEMA = "extra string, doc_id long, text string, score long"
 
@@ -166,3 +166,21 @@ def test_search_of_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert lexical_search.search_documents(table(spark, []), benchmark).collect() == []
     assert lexical_search.search_documents(table(spark, [(1, "a")]), benchmark.where("item_id > 1")).collect() == []
+
+
+# ---- many languages -------------------------------------------------------
+
+def test_every_language_is_learned(spark):
+    """Six hundred invented languages, each with words of its own."""
+    texts = [(i, " ".join(f"{chr(0x4E00 + i % 600)}{w}" for w in "abcd"), f"l{i % 600:03}", None) for i in range(3000)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    seen = []
+
+    def learn(texts, languages):
+        seen.extend(languages)
+        return None
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_id, "train", learn)
+        language_id.identify_languages(frame, 1200)
+    assert len(set(seen)) == 600 and max(Counter(seen).values()) == 2

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -106,9 +106,9 @@ def identify_languages(documents: DataFrame, training_rows: int = 4_000) -> Data
     """Predict the language of every whole text.
 
     Learns from ``text`` and ``lang`` of documents whose crc32 of the doc_id is not
-    divisible by 5 and whose lang is known; at most ``training_rows`` of them, picked
-    by a hash of their id and shared evenly among the languages. Returns per input
-    row ``doc_id``, ``held_out``, ``lang_pred``, ``score`` (calibrated probability) and
+    divisible by 5 and whose lang is known; at most about ``training_rows`` of them,
+    picked by a hash of their id and shared evenly among all languages, with one for
+    each at least. Returns per input row ``doc_id``, ``held_out``, ``lang_pred``, ``score`` (calibrated probability) and
     ``accepted`` (false where the score is too low to trust). Texts that are null or
     have no letter get "und" with score 0, as do all texts if no language is known.
     Repeated rows get equal results, other columns are ignored and an empty table
@@ -117,13 +117,15 @@ def identify_languages(documents: DataFrame, training_rows: int = 4_000) -> Data
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     table = documents.select("doc_id", held_out.alias("held_out"), "text", "lang")
     known = table.where("not held_out and doc_id is not null and lang is not null and text is not null")
-    languages = [row["lang"] for row in known.select("lang").distinct().orderBy("lang").limit(500).collect()]
-    examples = []
-    # One top-k per language, so that a rare one is not drowned by the others.
-    for language in languages:
-        examples += (known.where(F.col("lang") == language).select("doc_id")
-                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows // len(languages)).collect())
-    picked = documents.sparkSession.createDataFrame(examples, "doc_id long")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    quota = max(training_rows // max(sizes.count(), 1), 1)
+    # The lowest hashes of each language, so that a rare one is not drowned by the others.
+    # A limit on the hash leaves few more than the quota to put in order.
+    order = F.xxhash64("doc_id")
+    ranks = Window.partitionBy("lang").orderBy(order, "doc_id")
+    picked = (known.select("doc_id", "lang").join(sizes, "lang")
+              .where((order / 2.0 ** 64 + 0.5) * F.col("size") < 2 * quota + 20)
+              .withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= quota).select("doc_id"))
     rows = (known.join(F.broadcast(picked.distinct()), "doc_id").select("doc_id", "text", "lang").toPandas()
             .sort_values(["doc_id", "text", "lang"]))
     model = documents.sparkSession.sparkContext.broadcast(
