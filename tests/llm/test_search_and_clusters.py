@@ -10,8 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from touchline.llm import centroid_clusters, language_id, lexical_search, repeated_passages
+from touchline.llm import centroid_clusters, chat_format, language_id, lexical_search, repeated_passages
 
 SCHEMA = "extra string, doc_id long, text string, score long"
 
@@ -184,3 +185,16 @@ def test_every_language_is_learned(spark):
         patch.setattr(language_id, "train", learn)
         language_id.identify_languages(frame, 1200)
     assert len(set(seen)) == 600 and max(Counter(seen).values()) == 2
+
+
+# ---- long chats -----------------------------------------------------------
+
+def test_a_message_of_many_deltas_folds(spark):
+    """A made-up answer streamed in 50,000 pieces, begun anew halfway."""
+    pieces = 50_000
+    seq = F.col("id").cast("long")
+    kind = F.when(seq == 0, "message").when(seq == pieces // 2, "regenerate").otherwise("delta")
+    events = spark.range(pieces).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), seq.alias("seq"), kind.alias("kind"),
+                                        F.lit("assistant").alias("role"), F.concat(F.lit("w"), "id", F.lit(" ")).alias("text"))
+    (message,) = chat_format.fold_events(events).first()["messages"]
+    assert message["text"] == "".join(f"w{i} " for i in range(pieces // 2, pieces))

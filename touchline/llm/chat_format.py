@@ -37,7 +37,7 @@ def _fold(events: Column) -> Column:
     last_reset = F.array_max(F.transform(events, lambda e, i: F.when(e["kind"] != "delta", i).otherwise(0)))
     return F.struct(
         F.coalesce(F.get(F.filter(events["role"], lambda r: r.isNotNull()), 0), F.lit("")).alias("role"),
-        F.array_join(F.filter(events, lambda e, i: i >= last_reset)["text"], "").alias("text"))
+        F.array_join(F.slice(events, last_reset + 1, F.size(events))["text"], "").alias("text"))
 
 
 def fold_events(events: DataFrame) -> DataFrame:
