@@ -79,18 +79,20 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``class`` and ``shingles`` (sorted 32-bit hashes) of the wanted classes,
+    """``class`` and ``shingles`` (sorted 64-bit hashes) of the wanted classes,
     each read from the one document that stands for it."""
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = list(_sets(frame["text"].tolist(), width))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "class": [_class_key(s) for s in sets],
-                                "shingles": [np.unique(s.astype(np.uint32)).tobytes() for s in sets]})
+                                "shingles": [s.tobytes() for s in sets]})
 
     sets = documents.select("doc_id", "text").mapInPandas(
         collect, "doc_id long, class long, shingles binary")
-    return (sets.join(wanted, ["class", "doc_id"]).select("class", "shingles"))
+    chosen = wanted.select(F.col("class").alias("__class"), F.col("doc_id").alias("__id"))
+    return (sets.join(chosen, (F.col("class") == F.col("__class")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+            .select("class", "shingles"))
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for frame in frames:
             found = []
             for a, b, data in zip(frame["a"], frame["b"], frame["shingles"]):
-                values = np.frombuffer(data, dtype=np.uint32)
+                values = np.frombuffer(data, dtype=np.uint64)
                 if pd.isna(b):
                     key, own = a, values
                 elif key == a and _is_link(own, values, percent):
@@ -175,7 +177,7 @@ def _cluster_links(postings: DataFrame, classes: DataFrame, sets: DataFrame, per
     def connect(frame: pd.DataFrame) -> pd.DataFrame:
         keys = frame["class"].tolist()
         table = np.array(frame["signature"].tolist())
-        full = [np.frombuffer(data, dtype=np.uint32) for data in frame["shingles"]]
+        full = [np.frombuffer(data, dtype=np.uint64) for data in frame["shingles"]]
         block = frame["block"].to_numpy()
         crossing = block.min() != block.max()
         root = list(range(len(keys)))
@@ -215,8 +217,7 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` per input row."""
     sketches = stored(sketch_documents(documents, width), "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("class")
-                     .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-                     .where("doc_id is not null"), "classes")
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
     postings = stored(_postings(classes), "postings")
     pairs = stored(_candidates(postings, classes), "pairs")
     wanted = (pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
