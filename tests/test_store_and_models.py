@@ -42,11 +42,35 @@ def test_upsert_goes_on_after_a_stop_at_its_commit_record(spark, small_dir):
     t = FeedTables(spark, small_dir)
     whole = _rows(store.upsert_results_store(spark, t.lines, t.files, tempfile.mkdtemp(prefix="touchline-store-")))
     stopped = tempfile.mkdtemp(prefix="touchline-store-")
-    leave_unfinished(f"{stopped}/snapshots/n=0")
-    leave_unfinished(f"{stopped}/merged/batch=0")
+    leave_unfinished(f"{stopped}/rows/batch=0")
+    spark.range(3).withColumnRenamed("id", "file_id").write.parquet(f"{stopped}/merged/batch=0")
+    leave_unfinished(f"{stopped}/manifest/batch=0")
+    assert store.current_store(spark, stopped) is None
     assert _rows(store.upsert_results_store(spark, t.lines, t.files, stopped)) == whole
 
 
+def test_a_late_file_only_rewrites_its_part_of_the_store(spark, small_dir):
+    t = FeedTables(spark, small_dir)
+    late = t.files.orderBy(F.desc("landed_at"), F.desc("file_id")).first()["file_id"]
+    out = tempfile.mkdtemp(prefix="touchline-store-")
+    store.upsert_results_store(spark, t.lines, t.files.where(F.col("file_id") != late), out)
+    before, rows = store.store_manifest(spark, out), _rows(store.current_store(spark, out))
+    assert set(before.values()) == {0} and len(before) > 5
+
+    # A merge that stops ahead of its manifest leaves the store as it was.
+    spark.range(1).write.parquet(f"{out}/rows/batch=1/part=0")
+    leave_unfinished(f"{out}/manifest/batch=1")
+    assert _rows(store.current_store(spark, out)) == rows
+
+    merged = _rows(store.upsert_results_store(spark, t.lines, t.files, out))
+    divisions = (store.merge_candidates(t.lines.where(F.col("file_id") == late), t.files)
+                 .select("season", "division").distinct().count())
+    after = store.store_manifest(spark, out)
+    assert 1 <= sum(batch == 1 for batch in after.values()) <= divisions < len(after)
+    whole = store.upsert_results_store(spark, t.lines, t.files, tempfile.mkdtemp(prefix="touchline-store-"))
+    assert merged == _rows(whole)
+
+
 def test_database_load_can_be_stopped_and_repeated(spark):
     schema = "id string, div string, date_time timestamp, home_team string, away_team string, fthg int, ftag int"
     row = lambda key: (key, "E0", None, "A", "B", 1, 0)
@@ -65,14 +89,13 @@ def test_database_load_can_be_stopped_and_repeated(spark):
     assert loaded.count() == loaded.select("id").distinct().count() == 7
 
 
-def test_refreshed_signals_skip_unfinished_and_own_batches(spark):
-    out = tempfile.mkdtemp(prefix="touchline-signals-")
+def test_refreshed_tables_skip_unfinished_batches(spark):
+    out = tempfile.mkdtemp(prefix="touchline-league-")
     for n in (0, 1):
         spark.range(n, n + 1).write.parquet(f"{out}/n={n}")
     leave_unfinished(f"{out}/n=2")
     assert results_stream._latest(spark, out).first()["id"] == 1
-    assert results_stream._latest(spark, out, before=1).first()["id"] == 0
-    assert results_stream._latest(spark, out, before=0) is None
+    assert results_stream._latest(spark, f"{out}/none") is None
 
 
 def test_every_stored_match_holds_its_latest_version(spark, small_dir):

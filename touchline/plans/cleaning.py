@@ -53,13 +53,10 @@ def rejection_reason() -> F.Column:
             .when(F.col("home_team").isNull() | F.col("away_team").isNull(), F.lit("no_team")))
 
 
-def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
-    """Add the normalized match key, typed values, a rejection reason and the
-    repeat test to lines that already carry their file's fields.
-
-    ``key_scope`` adds columns (such as ``file_id``) within which repeats are
-    judged; by default a repeat may sit in any file.
-    """
+def typed_lines(tagged: DataFrame) -> DataFrame:
+    """Add the normalized match key, typed values and a rejection reason to lines
+    that already carry their file's fields. Each line is judged by itself, so
+    the lines may be a stream."""
     typed = tagged.select(
         "file_id", "line_no", "feed", "season", "file_div", "version", "landed_at",
         "date_text",
@@ -78,7 +75,16 @@ def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
         # raw columns some checks report on
         F.col("div"), F.col("home_team").alias("raw_home_team"),
         F.col("away_team").alias("raw_away_team"))
-    typed = typed.withColumn("reason", rejection_reason())
+    return typed.withColumn("reason", rejection_reason())
+
+
+def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
+    """``typed_lines`` with the repeat test.
+
+    ``key_scope`` adds columns (such as ``file_id``) within which repeats are
+    judged; by default a repeat may sit in any file.
+    """
+    typed = typed_lines(tagged)
     # Valid lines group by their match key. A rejected line forms its own
     # group (its line id joins the partition key), so the many lines with
     # empty keys never pile up in one task.
