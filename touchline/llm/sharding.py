@@ -1,9 +1,10 @@
 """Balanced shards by longest-processing-time scheduling.
 
-Rows of equal text stay together. Their groups are dealt by hash into a fixed
-number of packets; packets, largest first, go to the least loaded shard through a
-heap. A corpus with fewer groups than packets is thus scheduled group by group,
-and a larger one costs the scheduler no more: it only ever sees the packets' sizes.
+Rows of equal text stay together. A group with more bytes than a packet's fair share
+is scheduled by itself; smaller groups are dealt by hash into a fixed number of
+packets. Groups and packets, largest first, go to the least loaded shard through a
+heap. There can be no more large groups than packets, so the scheduler's work does
+not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from touchline.session import stored
 
 
 def schedule(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """Shard of each packet: the largest packet left goes to the least loaded shard."""
+    """Shard of each packet or large group: the largest one left goes to the least loaded shard."""
     loads = [(0, shard) for shard in range(shards)]
     placed = {}
     for packet, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
@@ -42,11 +43,20 @@ def balanced_shards(documents: DataFrame, shards: int = 24, packets_per_shard: i
     # The part is where a row was read; it bounds how many rows are numbered together.
     rows = stored(documents.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(shards * packets_per_shard)).cast("int").alias("packet"),
-        F.spark_partition_id().alias("part")), "sizes")
-    sizes = {r["packet"]: r["bytes"] for r in rows.groupBy("packet").agg(F.sum("size").alias("bytes")).collect()}
-    placed = spark.createDataFrame(list(schedule(sizes, shards).items()), "packet int, shard int")
-    placed_rows = rows.join(F.broadcast(placed), "packet")
+        F.xxhash64(text).alias("group"), F.spark_partition_id().alias("part")), "sizes")
+    packets = shards * packets_per_shard
+    packet = F.pmod("group", F.lit(packets))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    # Packets are numbered from 0; a large group goes by its own hash.
+    sizes = (rows.groupBy("group").agg(F.sum("size").alias("bytes"))
+             .groupBy(F.when(F.col("bytes") > total / packets, F.col("group")).otherwise(packet).alias("unit"))
+             .agg(F.sum("bytes").alias("bytes")))
+    placed = spark.createDataFrame(
+        list(schedule({r["unit"]: r["bytes"] for r in sizes.collect()}, shards).items()), "unit long, shard int")
+    alone, dealt = placed.toDF("group", "own_shard"), placed.toDF("packet", "packet_shard")
+    placed_rows = (rows.withColumn("packet", packet)
+                   .join(F.broadcast(alone), "group", "left").join(F.broadcast(dealt), "packet", "left")
+                   .withColumn("shard", F.coalesce("own_shard", "packet_shard")))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed_rows.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("held"))
                .select("shard", "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset")))
