@@ -123,8 +123,12 @@ def _scores(documents: DataFrame, labels: DataFrame, training_rows: int = 20_000
     table = stored(with_text_statistics(hashed, ("doc_id", "text_hash")).withColumns(features())
                    .select("doc_id", "text_hash", held_out.alias("held_out"), *names), "statistics")
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    sample = (table.where("not held_out").join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "label", *names).limit(training_rows).select(*names, "label").toPandas())
+    labelled = table.where("not held_out").join(known, "doc_id")
+    # A limit on the hash leaves few more rows than are wanted to put in order, however many tasks there are.
+    order = F.xxhash64("doc_id")
+    near = (order / 2.0 ** 64 + 0.5) * labelled.count() < 1.1 * training_rows + 100
+    sample = (labelled.where(near).orderBy(order, "label", *names).limit(training_rows)
+              .select(*names, "label").toPandas())
     model = fit_rules(sample[names].to_numpy(dtype=float), sample["label"].to_numpy(dtype=float), names)
     return (table.withColumn("score", model.score())
             .select("doc_id", "text_hash", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")))

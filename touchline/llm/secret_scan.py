@@ -194,8 +194,8 @@ def _examples(text: str, each: int) -> Iterator[tuple[str, int]]:
         if not value.isdigit():
             put = text[max(start - BEFORE, 0):start] + value + text[end:end + LENGTH]
             at = min(start, BEFORE)
-            yield from ((window, 1) for window in _windows(put, at, at + len(value), 0, len(put))[:1])
-    words = _WORD.findall(text[:10_000])
+            yield from ((window, 1) for window in _windows(put, at, at + len(value), 0, len(put)))
+    words = _WORD.findall(text)
     if not words:
         return
     draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
@@ -214,16 +214,23 @@ def findings(documents: DataFrame, training_rows: int = 4_000) -> DataFrame:
     """Labelled findings to learn from, as ``window`` and ``label`` (1 for secrets).
 
     Candidates that no pattern confirms are not labelled: they may well be secrets.
-    The fewer documents there are, the more examples each one gives.
+    Examples are made from about ``training_rows`` different texts, picked by hash, each
+    once in a task; the fewer texts there are, the more examples each one gives.
     """
-    each = -(-training_rows // max(documents.count(), 1))
+    texts = documents.select("text", F.xxhash64("text").alias("hash"))
+    different = max(texts.select(F.approx_count_distinct("hash", 0.02)).first()[0], 1)
+    each = -(-training_rows // different)
+    picked = texts.where((F.col("hash") / 2.0 ** 64 + 0.5) * different < 1.2 * training_rows + 20)
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for frame in frames:
-            yield pd.DataFrame([row for text in frame["text"] for row in _examples(text or "", each)],
+            fresh = ~frame["hash"].isin(seen) & ~frame["hash"].duplicated()
+            seen.update(frame["hash"])
+            yield pd.DataFrame([row for text in frame["text"][fresh] for row in _examples(text or "", each)],
                                columns=["window", "label"])
 
-    return documents.select("text").mapInPandas(label, "window string, label int")
+    return picked.mapInPandas(label, "window string, label int")
 
 
 def _learn(documents: DataFrame, labelled: DataFrame | None, training_rows: int):
