@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import (backtest, cleaning, features, modeling, prices, ratings, reports,
+from touchline.plans import (backtest, cleaning, features, history, modeling, prices, ratings, reports,
                              screening, standings, store)
 from touchline.session import run_folder
 from touchline.session import stored as store_table
@@ -77,8 +77,8 @@ def clean_matches(spark: SparkSession, root: str) -> DataFrame:
     and return the table read back."""
     t = FeedTables(spark, root)
     out = run_folder(spark, "clean_matches")
-    cleaning.clean_matches(t.lines, t.files).write.mode("overwrite").parquet(f"{out}/matches")
-    cleaning.drop_counts(t.lines, t.files).write.mode("overwrite").parquet(f"{out}/dropped_lines")
+    dropped = cleaning.write_clean_matches(t.lines, t.files, f"{out}/matches")
+    dropped.coalesce(1).write.mode("overwrite").parquet(f"{out}/dropped_lines")
     return spark.read.parquet(f"{out}/matches")
 
 
@@ -140,7 +140,7 @@ def season_form_table(spark: SparkSession, root: str) -> DataFrame:
 
 def games_played_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Teams by games played and season, zeros included."""
-    return standings.games_played_crosstab(_league(spark, root))
+    return standings.games_played_crosstab(store_table(_league(spark, root), "league_table"))
 
 
 # ---- features -----------------------------------------------------------
@@ -185,6 +185,13 @@ def market_calibration(spark: SparkSession, root: str) -> DataFrame:
     return prices.market_calibration(_priced(spark, root))
 
 
+def outlier_odds_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger of bets on prices above the market's fair odds, and return
+    its balance day by day."""
+    ledger = prices.outlier_odds_ledger(_priced(spark, root), FeedTables(spark, root).market_odds)
+    return prices.daily_balance(store_table(ledger, "outlier_odds_ledger"))
+
+
 def club_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Both clubs' strength before each match, from all earlier results."""
     return ratings.club_ratings(_clean(spark, root))
@@ -280,6 +287,11 @@ def h2h_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     return backtest.h2h_parameter_sweep(spark, _clean(spark, root))
 
 
+def h2h_rule_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Chances that the rules of the parameter sweep did as well as they did by luck."""
+    return backtest.h2h_rule_significance(spark, _clean(spark, root))
+
+
 # ---- files and the results store ----------------------------------------
 
 def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
@@ -350,6 +362,12 @@ def upsert_results_store(spark: SparkSession, root: str) -> DataFrame:
     return store.upsert_results_store(spark, t.lines, t.files, run_folder(spark, "results_store"))
 
 
+def results_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every state each match has had, with its span of time, and return the table."""
+    t = FeedTables(spark, root)
+    return store_table(history.results_history(t.lines, t.files), "results_history")
+
+
 def store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Classify every match as in the feed only, the database only, with a
     different score, or the same."""

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import (
@@ -53,11 +53,12 @@ def rejection_reason() -> F.Column:
             .when(F.col("home_team").isNull() | F.col("away_team").isNull(), F.lit("no_team")))
 
 
-def typed_lines(tagged: DataFrame) -> DataFrame:
+def typed_lines(tagged: DataFrame, *more: F.Column) -> DataFrame:
     """Add the normalized match key, typed values and a rejection reason to lines
     that already carry their file's fields. Each line is judged by itself, so
-    the lines may be a stream."""
+    the lines may be a stream. ``more`` columns of the lines are kept besides."""
     typed = tagged.select(
+        *more,
         "file_id", "line_no", "feed", "season", "file_div", "version", "landed_at",
         "date_text",
         normalize_division("div").alias("division"),
@@ -78,13 +79,13 @@ def typed_lines(tagged: DataFrame) -> DataFrame:
     return typed.withColumn("reason", rejection_reason())
 
 
-def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = ()) -> DataFrame:
+def keyed_lines(tagged: DataFrame, key_scope: Sequence[str] = (), more: Sequence[F.Column] = ()) -> DataFrame:
     """``typed_lines`` with the repeat test.
 
     ``key_scope`` adds columns (such as ``file_id``) within which repeats are
     judged; by default a repeat may sit in any file.
     """
-    typed = typed_lines(tagged)
+    typed = typed_lines(tagged, *more)
     # Valid lines group by their match key. A rejected line forms its own
     # group (its line id joins the partition key), so the many lines with
     # empty keys never pile up in one task.
@@ -141,21 +142,29 @@ def quarantine_bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
             .dropDuplicates(["file_id", "line_no"]))
 
 
-def drop_counts(lines: DataFrame, files: DataFrame,
-                exclude_seasons: Sequence[str] = EXCLUDED_SEASONS) -> DataFrame:
-    """Lines of current files that cleaning drops, counted per reason.
+DROP_REASONS = ("blank", "no_division", "bad_date", "no_team", "repeat", "copy", "excluded_season")
 
-    Exact copies of a kept line count as ``copy``; lines of an excluded
-    season that pass every other rule count as ``excluded_season``.
+
+def write_clean_matches(lines: DataFrame, files: DataFrame, path: str,
+                        exclude_seasons: Sequence[str] = EXCLUDED_SEASONS) -> DataFrame:
+    """Write the table of ``clean_matches`` to ``path`` and return the lines of current
+    files that it drops, counted per ``reason``.
+
+    Lines are read and judged once: the counts are taken while the table is written.
+    Exact copies of a kept line count as ``copy``; lines of an excluded season that pass
+    every other rule count as ``excluded_season``.
     """
-    keyed = keyed_lines(current_file_lines(lines, files))
     reason = F.coalesce(
         "reason",
         F.when(~F.col("first_of_key"), F.lit("repeat")),
         F.when(F.col("rn") > 1, F.lit("copy")),
         F.when(F.col("season").isin(*exclude_seasons), F.lit("excluded_season")))
-    return (keyed.select(reason.alias("reason")).where(F.col("reason").isNotNull())
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
+    dropped = Observation("dropped_lines")
+    judged = (keyed_lines(current_file_lines(lines, files)).withColumn("reason", reason)
+              .observe(dropped, *[F.count_if(F.col("reason") == r).alias(r) for r in DROP_REASONS]))
+    _clean_select(judged.where(F.col("reason").isNull())).write.mode("overwrite").parquet(path)
+    return lines.sparkSession.createDataFrame(
+        [(r, n) for r, n in dropped.get.items() if n], "reason string, lines bigint")
 
 
 def file_matches(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -170,14 +179,13 @@ def drop_sparse_columns(lines: DataFrame, files: DataFrame, max_null_share: floa
     """Which raw columns the cleaned data keeps: share of nulls at most
     ``max_null_share`` after the row filters and repeat removal.
 
-    All counts come from one aggregation pass; empty strings are values.
+    The lines are read once, and one aggregation gives all counts; empty strings are values.
     """
     files = files.where(~F.col("season").isin(*exclude_seasons)) if exclude_seasons else files
     raw_cols = [c for c in lines.columns if c not in ("file_id", "line_no")]
     tagged = current_file_lines(lines, files)
-    keep = keyed_lines(tagged).where(F.col("reason").isNull() & (F.col("rn") == 1))
-    kept_lines = tagged.join(keep.select("file_id", "line_no"), ["file_id", "line_no"],
-                             "left_semi").dropDuplicates(["file_id", "line_no"])
+    kept_lines = (keyed_lines(tagged, more=[F.struct(*raw_cols).alias("raw")])
+                  .where(F.col("reason").isNull() & (F.col("rn") == 1)).select("raw.*"))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(c) for c in raw_cols]
     counts = kept_lines.agg(*aggs)

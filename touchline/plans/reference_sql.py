@@ -6,7 +6,8 @@ the tests compare each query's result with its statement.
 
 from __future__ import annotations
 
-from touchline.plans.prices import MARKET_CALIBRATION_SQL, ODDS_DRIFT_SQL
+from touchline.plans.history import RESULTS_HISTORY_SQL
+from touchline.plans.prices import MARKET_CALIBRATION_SQL, ODDS_DRIFT_SQL, OUTLIER_ODDS_BACKTEST_SQL
 
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 _NAME = r"upper(regexp_replace(nullif(" + _TRIM + r", ''), '\s+', ' ', 'g'))"
@@ -913,4 +914,6 @@ STATEMENTS = {
     "season_file_coverage": SEASON_FILE_COVERAGE_SQL,
     "odds_drift": "WITH " + CLEAN_MATCHES_CTE + ODDS_DRIFT_SQL,
     "market_calibration": "WITH " + CLEAN_MATCHES_CTE + MARKET_CALIBRATION_SQL,
+    "outlier_odds_backtest": "WITH " + CLEAN_MATCHES_CTE + OUTLIER_ODDS_BACKTEST_SQL,
+    "results_history": "WITH " + FILE_MATCHES_CTE + RESULTS_HISTORY_SQL,
 }
