@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline import jobs
+from touchline.plans import features
 from touchline.plans.cleaning import MATCH_KEY
 from touchline.plans.modeling import value_bet_summary
 
@@ -20,9 +21,9 @@ def test_value_bets_settle_at_the_average_odds(spark):
 
 
 def test_features_cover_each_match_after_the_first_season_once(spark, small_dir):
-    features, clean = jobs.match_features(spark, small_dir), jobs.clean_matches(spark, small_dir)
+    table, clean = jobs.match_features(spark, small_dir), jobs.clean_matches(spark, small_dir)
     seasons = clean.agg(F.min("season")).first()[0]
-    keys = [tuple(r) for r in features.select(*MATCH_KEY).collect()]
+    keys = [tuple(r) for r in table.select(*MATCH_KEY).collect()]
     known = {tuple(r) for r in clean.where(F.col("season") > seasons).select(*MATCH_KEY).collect()}
     assert keys and len(set(keys)) == len(keys) and set(keys) <= known
 
@@ -33,3 +34,11 @@ def test_snapshots_hold_whole_tables(spark, small_dir):
         source = getattr(jobs, name)(spark, small_dir)
         assert saved[name][0] == source.count()
     assert len(saved) == 3
+
+
+def test_matches_are_dealt_out_three_times_for_all_features(spark, small_dir):
+    clean = jobs.clean_matches(spark, small_dir)
+    table = features.match_features(clean, jobs.league_table(spark, small_dir))
+    plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    moves = [line for line in plan if "Exchange hashpartitioning(" in line and "_team#" in line]
+    assert len(moves) == 3
