@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import tempfile
 
+import numpy as np
 import pytest
 
 from touchline.plans import cleaning, history, prices, significance
@@ -53,6 +54,23 @@ def test_chances_equal_those_of_all_orders(spark):
         assert rows[rule]["p_any"] == pytest.approx(best, abs=0.03)
 
 
+def test_a_league_is_as_large_as_its_prices_and_rules(spark):
+    matches = spark.range(3000).selectExpr(
+        "'1819' season", "'E0' division", "date_add(date'2018-08-01', int(id)) match_date", "'AYR' home_team",
+        "'BURY' away_team", "if(id % 3 = 0, 0.5D, -1D) profit", "int(id % 2) rule")
+    row = significance.league_bets(matches.where("match_date < '2019-01-01'"), matches).first()
+    assert (row["units"], row["counts"]) == ([-10000, 5000], [2000, 1000])
+    assert (row["places"], sorted(row["rules"])) == ([77, 76], [[0], [1]])
+
+
+def test_dealing_in_pieces_is_as_random_as_at_once():
+    units, counts, places = np.array([-3, 1, 8]), np.array([30, 20, 10]), np.array([20, 9, 6, 5])
+    whole, pieces = (significance.dealt_sums(np.random.default_rng(1), units, counts, places, 20_000, most)
+                     for most in (60, 16))
+    assert pieces.mean(axis=0) == pytest.approx(whole.mean(axis=0), abs=0.5)
+    assert np.cov(pieces.T) == pytest.approx(np.cov(whole.T), rel=0.06, abs=3)
+
+
 def test_dropped_lines_are_counted_while_the_table_is_written(spark):
     lines, files = _feed(spark, [1])
     more = [_line(0, 1, **MATCH, fthg=1, ftag=0), _line(0, 2, **MATCH, fthg=1, ftag=0), _line(0, 3),
