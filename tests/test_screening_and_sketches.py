@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from touchline.operators.sampling import repeated_folds
 from touchline import jobs
 from touchline.operators.profiling import summary_stats_approx
 from touchline.plans import cleaning, reports, screening
@@ -67,3 +68,11 @@ def test_approximate_quartiles_are_within_one_percent_of_rank(spark, small_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (c, name)
+
+
+def test_folds_move_numbers_instead_of_keys(spark):
+    rows = spark.range(200).selectExpr("concat('club ', id) club", "id % 2 = 0 won", "id")
+    folded = repeated_folds(rows, "won", ["club"], k=10, repeats=3)
+    assert "hashpartitioning(club" not in folded._jdf.queryExecution().executedPlan().toString()
+    for r in (1, 2, 3):
+        assert {n["count"] for n in folded.groupBy("won", f"fold_{r}").count().collect()} == {10}
