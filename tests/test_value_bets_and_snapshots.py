@@ -9,6 +9,7 @@ from touchline import jobs
 from touchline.plans import features
 from touchline.plans.cleaning import MATCH_KEY
 from touchline.plans.modeling import value_bet_summary
+from touchline.sources import files
 
 
 def test_value_bets_settle_at_the_average_odds(spark):
@@ -42,3 +43,16 @@ def test_matches_are_dealt_out_three_times_for_all_features(spark, small_dir):
     plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
     moves = [line for line in plan if "Exchange hashpartitioning(" in line and "_team#" in line]
     assert len(moves) == 3
+
+
+def test_a_snapshot_computes_its_table_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    table = spark.range(7).mapInPandas(count, "id long")
+    assert files.snapshot_tables(spark, {"t": table}, str(tmp_path)).first()["rows"] == 7
+    assert seen.value == 7
