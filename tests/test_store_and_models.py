@@ -109,6 +109,18 @@ def test_every_stored_match_holds_its_latest_version(spark, small_dir):
     assert joined.where(F.col("version") != F.col("top")).count() == 0
 
 
+def test_a_match_repeated_in_a_file_merges_as_its_first_line_without_a_window(spark, small_dir):
+    t = FeedTables(spark, small_dir)
+    file_id = t.files.orderBy("file_id").first()["file_id"]
+    lines = t.lines.where(F.col("file_id") == file_id)
+    # Later lines of the same matches, with scores made up for the test.
+    repeats = lines.withColumns({"line_no": F.col("line_no") + 10_000, "fthg": F.col("fthg") + 7})
+    candidates = store.merge_candidates(lines.unionByName(repeats), t.files)
+    assert "Window" not in candidates._jdf.queryExecution().optimizedPlan().toString()
+    merged = _rows(store.merge_results(candidates))
+    assert merged == _rows(store.merge_results(store.merge_candidates(lines, t.files))) and merged
+
+
 def test_elastic_net_beats_the_training_mean_on_held_out_rows(spark, small_dir):
     data = modeling.regression_data(jobs._regression_frame(spark, small_dir))
     _, model = modeling.tune_elastic_net(data)
