@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators.sampling import repeated_folds, stratified_split
+from touchline.session import stored_by
 from touchline.plans import backtest, cleaning, features
 from touchline.sources import files
 
@@ -235,6 +236,31 @@ def test_repeated_folds_deal_each_class_evenly(spark):
 
 # ---- file round trips ---------------------------------------------------
 
+def test_folds_are_dealt_without_moving_the_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folded = repeated_folds(spark.range(2000).selectExpr("id", "if(id % 3 = 0, 'Y', 'N') label"), "label", ["id"])
+        assert "SortMergeJoin" not in folded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_meet_once_for_repeats_and_for_their_home_club(spark):
+    lines = [_line(1, 1, div="E0", date_text="01/08/18", home_team="Ayr", away_team="Bury", fthg=1, ftag=0),
+             _line(1, 2, div="E0", date_text="01/08/18", home_team=" ayr", away_team="BURY", fthg=3, ftag=0),
+             _line(1, 3, div="E0", date_text="31/02/18", home_team="Ayr", away_team="Bury", fthg=1, ftag=0),
+             _line(1, 4, div="E0", date_text="02/08/18", home_team=None, away_team="Bury", fthg=1, ftag=0),
+             _line(1, 5, div=" ", date_text="02/08/18", home_team="Ayr", away_team="Bury", fthg=1, ftag=0),
+             _line(1, 6, div="E0", date_text="03/08/18", home_team="Bury", away_team="Ayr", fthg=None, ftag=0)]
+    files = spark.createDataFrame([(1, "main", "1819", "E0", 1, dt.datetime(2019, 1, 1), "f", ["Div"])], FILE_SCHEMA)
+    lines = spark.createDataFrame(lines, LINE_SCHEMA)
+    stored = stored_by(cleaning.matches_by_home_club(lines, files, 4), "home_team", 4)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, cleaning.clean_matches(lines, files).collect()))
+    assert stored.count() == 2
+    plan = backtest.ordered_meetings(stored.withColumn("total_goals", F.col("home_goals")))
+    assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_and_json_round_trips_keep_nulls_and_non_ascii_text(spark):
     rows = [("1516", "E0", dt.date(2015, 8, 8), "TROMSØ", "ÅLESUND", 2, None, 1.85),
             ("1516", "E0", dt.date(2015, 8, 9), "X" * 60, "B", None, 0, None),
