@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators.h2h import h2h_sweep_rows
 from touchline.operators.sampling import repeated_folds, stratified_split
 from touchline.session import stored_by
 from touchline.plans import backtest, cleaning, features
@@ -261,6 +262,12 @@ def test_lines_meet_once_for_repeats_and_for_their_home_club(spark):
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_meeting_stays_one_row_until_it_signals(spark):
+    meetings = backtest.h2h_meetings(spark.createDataFrame(_random_matches(1), MATCH_SCHEMA))
+    plan = h2h_sweep_rows(meetings, (1, 2), (3, 4), (2, 3))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("Window")
+
+
 def test_csv_and_json_round_trips_keep_nulls_and_non_ascii_text(spark):
     rows = [("1516", "E0", dt.date(2015, 8, 8), "TROMSØ", "ÅLESUND", 2, None, 1.85),
             ("1516", "E0", dt.date(2015, 8, 9), "X" * 60, "B", None, 0, None),
