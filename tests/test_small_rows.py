@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import tempfile
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators.h2h import h2h_sweep_rows
 from touchline.operators.sampling import repeated_folds, stratified_split
 from touchline.session import stored_by
-from touchline.plans import backtest, cleaning, features
+from touchline.plans import backtest, cleaning, features, store
 from touchline.sources import files
 
 MATCH_SCHEMA = ("season string, division string, match_date date, home_team string, "
@@ -268,6 +269,16 @@ def test_a_meeting_stays_one_row_until_it_signals(spark):
     assert plan.rindex("Generate") < plan.index("Window")
 
 
+def test_restated_scores_and_the_database_merge_read_the_lines_once(spark):
+    lines = spark.createDataFrame([_line(1, 1)], LINE_SCHEMA)
+    files = spark.createDataFrame([], FILE_SCHEMA)
+    database = spark.createDataFrame([], "id string, div string, date_time timestamp, home_team string, "
+                                         "away_team string, fthg int, ftag int")
+    for df in (store.restated_scores(lines, files), store.merged_database(database, lines, files)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"LogicalRDD \[file_id#\w+, line_no#", plan)) == 1
+
+
 def test_csv_and_json_round_trips_keep_nulls_and_non_ascii_text(spark):
     rows = [("1516", "E0", dt.date(2015, 8, 8), "TROMSØ", "ÅLESUND", 2, None, 1.85),
             ("1516", "E0", dt.date(2015, 8, 9), "X" * 60, "B", None, 0, None),
