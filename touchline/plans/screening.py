@@ -1,7 +1,7 @@
 """Predictor screening on the regression frame: correlations, near-zero
 variance and summary statistics.
 
-Correlations come from one aggregation holding every pairwise ``corr``;
+Correlations come from one matrix of products that all rows are added to;
 value frequencies from one count per (column, value). Only results sized by
 the number of columns reach the driver.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,16 @@ def correlation_matrix(frame: DataFrame, cols=NUMERIC_FRAME_COLUMNS) -> DataFram
     A constant column has null correlation with every other column.
     """
     pairs = list(itertools.combinations(range(len(cols)), 2))
-    row = frame.agg(*[F.corr(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double"))
-                      .alias(f"c_{i}_{j}") for i, j in pairs]).first()
+    rows = frame.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    found = None
+    if len(rows.head(2)) == 2:
+        vectors = VectorAssembler(inputCols=list(cols), outputCol="row", handleInvalid="keep").transform(rows)
+        found = Correlation.corr(vectors.select("row"), "row").first()[0].toArray()
     out = []
     for i, a in enumerate(cols):
         out.append((a, a, 1.0))
     for i, j in pairs:
-        v = row[f"c_{i}_{j}"]
-        v = None if v is None or math.isnan(v) else float(v)
+        v = None if found is None or math.isnan(found[i, j]) else float(found[i, j])
         out.append((cols[i], cols[j], v))
         out.append((cols[j], cols[i], v))
     return frame.sparkSession.createDataFrame(out, "col_a string, col_b string, corr double")
