@@ -12,10 +12,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from touchline import session
 from touchline.operators.h2h import h2h_sweep_rows
 from touchline.operators.sampling import repeated_folds, stratified_split
 from touchline.session import stored_by
-from touchline.plans import backtest, cleaning, features, store
+from touchline.plans import backtest, cleaning, features, history, store
 from touchline.sources import files
 
 MATCH_SCHEMA = ("season string, division string, match_date date, home_team string, "
@@ -295,3 +296,15 @@ def test_csv_and_json_round_trips_keep_nulls_and_non_ascii_text(spark):
                   "away_goals int, max_over_odds double, season string, division string")
     back = files.read_csv(spark, f"{root}/csv", spark.createDataFrame([], csv_schema).schema)
     assert sorted(back.select(*df.columns).collect()) == sorted(df.collect())
+
+
+def _exchanges(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\(.*", plan)
+
+
+def test_tasks_of_the_history_stay_small_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    lines = spark.createDataFrame([_line(1, n) for n in range(20)], LINE_SCHEMA)
+    dealt = _exchanges(history.results_history(lines, spark.createDataFrame([], FILE_SCHEMA)))
+    assert any(", 20)" in exchange for exchange in dealt)
