@@ -308,3 +308,12 @@ def test_tasks_of_the_history_stay_small_as_tables_grow(spark, monkeypatch):
     lines = spark.createDataFrame([_line(1, n) for n in range(20)], LINE_SCHEMA)
     dealt = _exchanges(history.results_history(lines, spark.createDataFrame([], FILE_SCHEMA)))
     assert any(", 20)" in exchange for exchange in dealt)
+
+
+def test_the_database_merge_deals_the_feed_out_once(spark):
+    lines = spark.createDataFrame([_line(1, 1)], LINE_SCHEMA)
+    database = spark.createDataFrame([], "id string, div string, date_time timestamp, home_team string, "
+                                         "away_team string, fthg int, ftag int")
+    merged = store.merged_database(database, lines, spark.createDataFrame([], FILE_SCHEMA))
+    by_match = [exchange for exchange in _exchanges(merged) if "match_date" in exchange]
+    assert len(by_match) == 2    # the feed's and the database's matches
