@@ -317,3 +317,14 @@ def test_the_database_merge_deals_the_feed_out_once(spark):
     merged = store.merged_database(database, lines, spark.createDataFrame([], FILE_SCHEMA))
     by_match = [exchange for exchange in _exchanges(merged) if "match_date" in exchange]
     assert len(by_match) == 2    # the feed's and the database's matches
+
+
+def test_ids_are_checked_without_moving_the_rows(spark):
+    schema = "id string, div string, date_time timestamp, home_team string, away_team string, fthg int, ftag int"
+    when = dt.datetime(2018, 8, 1, 15)
+    row = lambda i: (i, "E0", when, "AYR", "BURY", 1, 0)
+    held = spark.createDataFrame([row("c"), row("d"), row("d")], schema)
+    checked = store.constraint_breaches(spark.createDataFrame([row(i) for i in ("a", "b", "b", "c", None)], schema), held)
+    assert not _exchanges(checked)
+    assert sorted((r["id"] or "", r["__id_unique"]) for r in checked.collect()) == [
+        ("", False), ("a", False), ("b", True), ("b", True), ("c", True)]
